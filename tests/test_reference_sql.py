@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from forecourt.plans import reports
+from forecourt.plans import gold, quality, reports
 from forecourt.plans import sql as reference
 
 REPORTS = [
@@ -23,11 +23,29 @@ REPORTS = [
 ]
 
 
-@pytest.mark.parametrize("name", REPORTS)
+AUDITS = [
+    (quality, "column_null_profile"),
+    (quality, "staging_exact_duplicates"),
+    (quality, "date_code_calendar_conflicts"),
+    (quality, "id_format_violations"),
+    (quality, "latest_member_attributes"),
+    (gold, "gold_dimension_integrity"),
+    (gold, "orphan_fact_keys"),
+    (gold, "gold_fact_grain_repeats"),
+    (gold, "gold_fact_natural_keys"),
+    (gold, "gold_revenue_by_branch"),
+    (gold, "gold_units_by_model_category"),
+    (gold, "watermark_history"),
+]
+
+CASES = [(reports, n) for n in REPORTS] + AUDITS
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_report_matches_reference(spark, request, name, data):
+def test_matches_reference(spark, request, module, name, data):
     tables_dir = request.getfixturevalue(data)
-    df = getattr(reports, name)(spark, tables_dir)
+    df = getattr(module, name)(spark, tables_dir)
     assert_same(df, tables_dir, reference.load(name))
 
 
