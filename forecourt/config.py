@@ -32,6 +32,7 @@ def build_session(master: str | None = None, app_name: str = "forecourt", **conf
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings["spark.ui.enabled"] = "false"
+    settings["spark.ui.showConsoleProgress"] = "false"
     settings.update(conf)
     for k, v in settings.items():
         builder = builder.config(k, v)
