@@ -5,15 +5,15 @@ key, the attribute and the surrogate key.
 
 Rules:
 
-* Incoming members are one per distinct non-NULL natural key of the batch
-  (A1). A branch or dealer takes the name on its row with the greatest
-  ``Date_ID``, ties to the greatest name with NULL lowest; a model's category
-  is derived from its code; the date dimension has no attribute.
+* Incoming members are one per distinct non-NULL natural key of the batch.
+  A branch or dealer takes the name on its row with the greatest ``Date_ID``,
+  ties to the greatest name with NULL lowest; a model's category is derived
+  from its code; the date dimension has no attribute.
 * Every stored member stays with its key. A stored member whose natural key
-  equals an incoming one takes the incoming attribute, NULL included (L3).
+  equals an incoming one takes the incoming attribute, NULL included.
   Members with a NULL natural key never match and are left alone.
 * Incoming keys absent from the store become new members keyed above the
-  stored maximum, dense and in natural-key order (A3, F4).
+  stored maximum, dense and in natural-key order.
 
 The merge is a left join of the stored members to the (small) incoming set
 plus an anti join for the new ones: no member is ever compared with another
@@ -42,13 +42,13 @@ def incoming_members(rows: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 
 def new_members(incoming: DataFrame, stored: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Incoming members whose natural key no stored member has (P5)."""
+    """Incoming members whose natural key no stored member has."""
     nk = spec.natural_key
     return incoming.join(stored.select(nk).where(F.col(nk).isNotNull()), nk, "left_anti")
 
 
 def update_existing(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Stored members, with the incoming attribute where the natural key matches (J1, P4)."""
+    """Stored members, with the incoming attribute where the natural key matches."""
     if spec.attribute is None:
         return stored.select(*spec.columns)
     nk, attr = spec.natural_key, spec.attribute
@@ -62,7 +62,7 @@ def update_existing(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec)
 
 
 def upsert_dimension(stored: DataFrame, incoming: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The dimension after an SCD type 1 upsert of ``incoming`` (L5 to L8)."""
+    """The dimension after an SCD type 1 upsert of ``incoming``."""
     start = next_key(stored, spec.surrogate_key)
     fresh = new_members(incoming, stored, spec)
     keyed = assign_dense_keys(fresh, spec.natural_key, start, spec.surrogate_key)

@@ -1,19 +1,19 @@
 """The medallion load: staging -> bronze -> silver -> four dimensions -> fact.
 
-``run_incremental_load`` is the one entry point (L10). Its steps, each safe
+``run_incremental_load`` is the one entry point. Its steps, each safe
 to repeat after a stop:
 
-1. Bronze ingest (L1): staging rows above the bronze mark and at most the
+1. Bronze ingest: staging rows above the bronze mark and at most the
    newest valid ``Date_ID`` are written as the bronze partition named after
    the batch's lower bound, then the bronze mark is recorded. A retry writes
    the same partition again and so replaces it.
-2. Silver (L2): the gold window (above the gold mark) is enriched and
+2. Silver: the gold window (above the gold mark) is enriched and
    written as the silver partition named after the window's lower bound, and
    read back from there, which cuts the lineage for what follows.
-3. Dimensions (L5 to L8): each is upserted and published as a new version
+3. Dimensions: each is upserted and published as a new version
    tagged with the window's upper bound; a version already tagged with it
    is not loaded again.
-4. Fact (L9): keyed, merged on the four keys and published with the same
+4. Fact: keyed, merged on the four keys and published with the same
    tag; then the gold mark is recorded. A rerun that finds the fact already
    tagged with the mark only records the mark, so a replay never merges a
    batch twice.
@@ -108,7 +108,7 @@ def load_gold(wh: Warehouse, silver_rows: DataFrame, mark: str) -> bool:
 
 
 def run_incremental_load(wh: Warehouse, staging: DataFrame) -> RunReport:
-    """Take new staging rows through bronze, silver, the dimensions and the fact (L10)."""
+    """Take new staging rows through bronze, silver, the dimensions and the fact."""
     wh.ensure_namespaces()
     report = RunReport()
     report.bronze = ingest_bronze(wh, staging)
@@ -139,13 +139,18 @@ def full_refresh(wh: Warehouse, staging: DataFrame) -> None:
     wh.append_log(watermark_rows(wh.spark, wh.read_log(), [(BRONZE, upper), (GOLD, upper)]))
 
 
-def attach_tables(wh: Warehouse, log: DataFrame, dims: dict[str, DataFrame] | None, fact: DataFrame | None) -> None:
-    """Adopt an existing warehouse state (load log and gold tables) as the first versions."""
+def attach_tables(
+    wh: Warehouse, log: DataFrame, dims: dict[str, str] | None = None, fact: str | None = None
+) -> None:
+    """Adopt an existing warehouse state: copy the load log, take gold tables in place.
+
+    ``dims`` maps dimension names to Parquet paths; ``fact`` is the fact's
+    path. They become version 0, tagged with the log's gold mark.
+    """
     wh.ensure_namespaces()
     wh.append_log(log)
     mark = last_values(log).get(GOLD)
-    for spec in DIMENSIONS:
-        if dims and spec.name in dims:
-            wh.publish_gold(spec.table, dims[spec.name].select(*spec.columns), mark)
+    tables = [(spec.table, dims[spec.name], mark) for spec in DIMENSIONS if dims and spec.name in dims]
     if fact is not None:
-        wh.publish_gold(FACT_TABLE, fact.select(*FACT_COLUMNS), mark)
+        tables.append((FACT_TABLE, fact, mark))
+    wh.adopt_gold(tables)

@@ -64,6 +64,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = re.sub(r"[^0-9a-zA-Z_]", "_", namespace)
         self.fs = FileSystem(spark)
+        self._adopted: dict[str, tuple[str, str | None]] | None = None
+        self._namespaces_ready = False
 
     # -- paths -------------------------------------------------------------
     @property
@@ -78,6 +80,10 @@ class Warehouse:
     def log_path(self) -> str:
         return f"{self.root}/control/watermarks"
 
+    @property
+    def adopted_path(self) -> str:
+        return f"{self.root}/control/adopted"
+
     def gold_path(self, table: str) -> str:
         return f"{self.root}/gold/{table}"
 
@@ -86,9 +92,12 @@ class Warehouse:
 
     # -- catalog -------------------------------------------------------------
     def ensure_namespaces(self) -> None:
-        """Create the silver and gold databases when missing (S9)."""
+        """Create the silver and gold databases when missing."""
+        if self._namespaces_ready:
+            return
         for layer in ("silver", "gold"):
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}_{layer}")
+        self._namespaces_ready = True
 
     def _register(self, layer: str, table: str, path: str) -> None:
         name = f"{self.namespace}_{layer}.{table}"
@@ -102,14 +111,37 @@ class Warehouse:
         return f"{self.namespace}_{layer}.{table}"
 
     # -- gold versions -------------------------------------------------------
+    def adopt_gold(self, tables: list[tuple[str, str, str | None]]) -> None:
+        """Take existing Parquet tables, given as (table, path, mark), as version 0, in place.
+
+        Nothing is copied: an adopted folder is only ever read, and the first
+        publish writes version 1 inside the warehouse.
+        """
+        if not tables:
+            return
+        record = self.spark.createDataFrame(tables, "table string, path string, mark string")
+        record.coalesce(1).write.mode("append").parquet(self.adopted_path)
+        self._adopted = None
+
+    def _adoptions(self) -> dict[str, tuple[str, str | None]]:
+        if self._adopted is None:
+            self._adopted = {}
+            if self.fs.exists(self.adopted_path):
+                for r in self.spark.read.parquet(self.adopted_path).collect():
+                    self._adopted[r["table"]] = (r["path"], r["mark"])
+        return self._adopted
+
     def versions(self, table: str) -> list[tuple[int, str | None, str]]:
-        """Committed versions of a gold table: (number, mark, folder name)."""
+        """Committed versions of a gold table: (number, mark, folder path)."""
         base = self.gold_path(table)
         out = []
+        adopted = self._adoptions().get(table)
+        if adopted:
+            out.append((0, adopted[1], adopted[0]))
         for name in self.fs.list_dirs(base):
             m = _VERSION.match(name)
             if m and self.fs.exists(f"{base}/{name}/_SUCCESS"):
-                out.append((int(m.group(1)), m.group(2), name))
+                out.append((int(m.group(1)), m.group(2), f"{base}/{name}"))
         return sorted(out)
 
     def _all_version_numbers(self, table: str) -> list[int]:
@@ -133,10 +165,10 @@ class Warehouse:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.gold_path(table)}/{cur[2]}")
+        return self.spark.read.parquet(cur[2])
 
     def publish_gold(self, table: str, df: DataFrame, mark: str | None = None) -> str:
-        """Write ``df`` as the next version and make it current (L4).
+        """Write ``df`` as the next version and make it current.
 
         The new folder is never one the plan reads from, so a merge that reads
         the current version can write its result safely.
@@ -152,7 +184,7 @@ class Warehouse:
 
     # -- bronze and silver ---------------------------------------------------
     def write_batch(self, layer: str, df: DataFrame, batch_id: str | None) -> None:
-        """Replace one batch partition of bronze or silver (S4, S7)."""
+        """Replace one batch partition of bronze or silver."""
         path = self.bronze_path if layer == "bronze" else self.silver_path
         (
             df.withColumn("batch_id", F.lit(batch_id).cast("string"))

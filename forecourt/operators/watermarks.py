@@ -64,13 +64,13 @@ def last_value(log: DataFrame, stage: str) -> str | None:
 
 
 def current_value(source: DataFrame, column: str = "Date_ID") -> str | None:
-    """Greatest valid ``Date_ID`` in the source (A4)."""
+    """Greatest valid ``Date_ID`` in the source."""
     row = source.select(column).where(is_valid_date_id(column)).agg(F.max(column).alias("m")).first()
     return row["m"] if row else None
 
 
 def window_filter(df: DataFrame, window: LoadWindow, column: str = "Date_ID") -> DataFrame:
-    """Rows of the window (P6)."""
+    """Rows of the window."""
     return df.where(window.condition(column))
 
 

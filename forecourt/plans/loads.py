@@ -38,7 +38,7 @@ from forecourt.schema import (
     SALES_COLUMNS,
     DimensionSpec,
 )
-from forecourt.sources.tables import read_gold_dimension, read_gold_fact, read_staging, read_watermarks
+from forecourt.sources.tables import GOLD_FACT, read_staging, read_watermarks, table_path
 
 
 def open_warehouse(
@@ -47,8 +47,8 @@ def open_warehouse(
     """A fresh warehouse holding the given load log and (some of) the stored gold tables."""
     root = new_run_dir(spark, label)
     wh = Warehouse(spark, root, namespace=root.rsplit("/", 1)[-1])
-    stored = {d.name: read_gold_dimension(spark, tables_dir, d.name) for d in (dims or [])}
-    attach_tables(wh, read_watermarks(spark, tables_dir), stored, read_gold_fact(spark, tables_dir) if fact else None)
+    stored = {d.name: table_path(tables_dir, f"gold_dim_{d.name}") for d in (dims or [])}
+    attach_tables(wh, read_watermarks(spark, tables_dir), stored, table_path(tables_dir, GOLD_FACT) if fact else None)
     return wh
 
 

@@ -21,7 +21,7 @@ from forecourt.sources.tables import read_staging
 
 
 def silver(rows: DataFrame) -> DataFrame:
-    """The silver transform (L2): the 12 raw columns, model_category and RevPerUnit.
+    """The silver transform: the 12 raw columns, model_category and RevPerUnit.
 
     One row out per row in; nothing is cleaned, filtered or deduplicated.
     """
@@ -33,7 +33,7 @@ def silver(rows: DataFrame) -> DataFrame:
 
 
 def units_by_year_branch_of(silver_rows: DataFrame) -> DataFrame:
-    """Units per year and branch name, largest first within each year (A2, O1)."""
+    """Units per year and branch name, largest first within each year."""
     return (
         silver_rows.groupBy("Year", "BranchName")
         .agg(F.sum("Units_Sold").alias("Total_Units_Sold"))
