@@ -56,7 +56,8 @@ class RunReport:
 def ingest_bronze(wh: Warehouse, staging: DataFrame) -> LoadWindow | None:
     """Copy staging rows newer than the bronze mark into bronze; record the new mark."""
     log = wh.read_log()
-    window = LoadWindow(last_values(log).get(BRONZE), current_value(staging))
+    mark = last_values(log).get(BRONZE)
+    window = LoadWindow(mark, current_value(staging, above=mark))
     if window.empty:
         return None
     wh.write_batch("bronze", window_filter(staging, window).select(*SALES_COLUMNS), window.lower)
@@ -112,7 +113,8 @@ def run_incremental_load(wh: Warehouse, staging: DataFrame) -> RunReport:
     wh.ensure_namespaces()
     report = RunReport()
     report.bronze = ingest_bronze(wh, staging)
-    window = LoadWindow(last_values(wh.read_log()).get(GOLD), current_value(staging))
+    mark = last_values(wh.read_log()).get(GOLD)
+    window = LoadWindow(mark, current_value(staging, above=mark))
     if window.empty:
         return report
     report.gold = window

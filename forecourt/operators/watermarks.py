@@ -63,9 +63,19 @@ def last_value(log: DataFrame, stage: str) -> str | None:
     return last_values(log.where(F.col("stage") == stage)).get(stage)
 
 
-def current_value(source: DataFrame, column: str = "Date_ID") -> str | None:
-    """Greatest valid ``Date_ID`` in the source."""
-    row = source.select(column).where(is_valid_date_id(column)).agg(F.max(column).alias("m")).first()
+def current_value(source: DataFrame, column: str = "Date_ID", above: str | None = None) -> str | None:
+    """Greatest valid ``Date_ID`` in the source, or only among codes above ``above``.
+
+    A load only needs the newest code when it lies above its mark; with
+    ``above`` given, ``Date_ID > above`` is pushed into the scan, so Parquet
+    skips row groups whose statistics lie at or below the mark instead of
+    reading the whole column on every run. The window that follows is the
+    same: when no code lies above the mark it is empty either way.
+    """
+    rows = source.select(column)
+    if above is not None:
+        rows = rows.where(F.col(column) > F.lit(above))
+    row = rows.where(is_valid_date_id(column)).agg(F.max(column).alias("m")).first()
     return row["m"] if row else None
 
 

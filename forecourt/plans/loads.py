@@ -77,7 +77,8 @@ def upsert_one_dimension(spark: SparkSession, tables_dir: str, spec: DimensionSp
     """SCD type 1 upsert of one stored dimension from the gold window."""
     wh = open_warehouse(spark, tables_dir, f"dim-{spec.name}", dims=[spec])
     staging = read_staging(spark, tables_dir)
-    window = LoadWindow(last_values(wh.read_log()).get(GOLD), current_value(staging))
+    mark = last_values(wh.read_log()).get(GOLD)
+    window = LoadWindow(mark, current_value(staging, above=mark))
     if not window.empty:
         rows = window_filter(staging, window)
         stored = wh.read_gold(spec.table).select(*spec.columns)
@@ -109,7 +110,8 @@ def fact_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact table after merging the gold window on its four keys (dimensions loaded first)."""
     wh = open_warehouse(spark, tables_dir, "fact", dims=DIMENSIONS, fact=True)
     staging = read_staging(spark, tables_dir)
-    window = LoadWindow(last_values(wh.read_log()).get(GOLD), current_value(staging))
+    mark = last_values(wh.read_log()).get(GOLD)
+    window = LoadWindow(mark, current_value(staging, above=mark))
     if not window.empty:
         load_gold(wh, window_filter(staging, window), window.upper)
     return wh.read_gold(FACT_TABLE).select(*FACT_COLUMNS)

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forecourt.schema import SALES_COLUMNS, SALES_SCHEMA
 
@@ -72,7 +73,7 @@ def csv_scan(spark: SparkSession, path: str, corrupt_column: str | None = None)
         .option("enforceSchema", True)
     )
     if corrupt_column:
-        schema = SALES_SCHEMA.add(corrupt_column, "string")
+        schema = T.StructType(SALES_SCHEMA.fields + [T.StructField(corrupt_column, T.StringType())])
         reader = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_column)
     else:
         schema = SALES_SCHEMA
@@ -92,23 +93,30 @@ def jdbc_scan(
 ) -> DataFrame:
     """Read a relational staging table with the load window applied at the source.
 
-    The window bounds become a WHERE clause that the database evaluates, and
-    the read is split into ``num_partitions`` parallel queries by the
-    database's own hash of the row, so no single connection carries the load.
+    The window ``lower < Date_ID <= upper`` is cut into ``num_partitions``
+    contiguous date-code ranges, one query each, so the database answers
+    every read from its index on the column and no connection carries the
+    whole window. Codes outside the valid form are dropped afterwards by
+    the window filter, as for any other source.
     """
-    cond = [f"{column} <= '{upper}'", f"{column} LIKE 'DT_____'"]
-    if lower is not None:
-        cond.insert(0, f"{column} > '{lower}'")
-    where = " AND ".join(cond)
-    predicates = [f"{where} AND MOD(ABS({_row_hash(column)}), {num_partitions}) = {i}" for i in range(num_partitions)]
-    props = dict(properties or {})
-    df = spark.read.jdbc(url, table, predicates=predicates, properties=props)
+    lo = int(lower[2:]) if lower and _is_code(lower) else -1
+    hi = int(upper[2:])
+    step = max(1, -(-(hi - lo) // num_partitions))
+    bounds = list(range(lo, hi, step)) + [hi]
+    predicates = []
+    for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        cond = [f"{column} <= 'DT{b:05d}'"]
+        if i > 0:
+            cond.append(f"{column} > 'DT{a:05d}'")
+        elif lower is not None:
+            cond.append(f"{column} > '{lower}'")
+        predicates.append(" AND ".join(cond))
+    df = spark.read.jdbc(url, table, predicates=predicates, properties=dict(properties or {}))
     return df.select(*SALES_COLUMNS)
 
 
-def _row_hash(column: str) -> str:
-    # A portable integer derived from the window column; each predicate picks one residue.
-    return f"CAST(SUBSTRING({column}, 3, 5) AS INTEGER)"
+def _is_code(value: str) -> bool:
+    return len(value) == 7 and value.startswith("DT") and value[2:].isdigit()
 
 
 def jdbc_sink(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:

@@ -170,7 +170,8 @@ def upsert_gold_stream(rows: DataFrame, wh: Warehouse, checkpoint: str) -> Strea
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            window = LoadWindow(last_values(wh.read_log()).get(GOLD), current_value(batch))
+            mark = last_values(wh.read_log()).get(GOLD)
+            window = LoadWindow(mark, current_value(batch, above=mark))
             if window.empty:
                 return
             silver_rows = write_silver_batch(wh, window_filter(batch, window), window.lower)
