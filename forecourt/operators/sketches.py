@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forecourt.config import checkpoint_dir
+
 _SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("value", T.StringType()),
@@ -65,6 +67,7 @@ def heavy_hitters(values: DataFrame, column: str, share: float, k: int) -> DataF
     whose true count is below ``share * N - N / (k + 1)``; estimates are at
     most ``N / (k + 1)`` below the truth.
     """
+    checkpoint_dir(values.sparkSession)
     src = values.select(F.col(column).cast("string").alias("value")).where(F.col("value").isNotNull())
     summary = src.mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
     merged = summary.groupBy("is_total", "value").agg(F.sum("cnt").alias("cnt")).checkpoint(eager=True)

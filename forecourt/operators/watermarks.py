@@ -94,6 +94,6 @@ def watermark_rows(
     """New log rows for ``(stage, value)`` entries, numbered after the log's last run."""
     row = log.agg(F.max("run_id").alias("m")).first()
     start = (row["m"] or 0) if row else 0
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = now or dt.datetime.now(dt.timezone.utc)
     data = [(start + i + 1, stage, value, now) for i, (stage, value) in enumerate(entries)]
     return spark.createDataFrame(data, WATERMARK_SCHEMA)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.functions.columns import utc_date
 from forecourt.functions.csv_lines import parse_lines
 from forecourt.operators.pipeline import load_gold, write_silver_batch
 from forecourt.operators.storage import Warehouse
@@ -62,7 +63,7 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
 
 
 def late_days() -> Column:
-    return F.datediff(F.to_date("landed_at"), F.col("sale_date"))
+    return F.datediff(utc_date("landed_at"), F.col("sale_date"))
 
 
 def ingest_drop_files(
