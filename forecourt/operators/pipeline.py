@@ -40,6 +40,7 @@ from forecourt.operators.watermarks import (
     watermark_rows,
     window_filter,
 )
+from forecourt.plans.quality import split_bad_ids
 from forecourt.plans.reports import silver
 from forecourt.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, SALES_COLUMNS, dimension_schema
 
@@ -108,8 +109,13 @@ def load_gold(wh: Warehouse, silver_rows: DataFrame, mark: str) -> bool:
     return merged
 
 
-def run_incremental_load(wh: Warehouse, staging: DataFrame) -> RunReport:
-    """Take new staging rows through bronze, silver, the dimensions and the fact."""
+def run_incremental_load(wh: Warehouse, staging: DataFrame, quarantine_bad_ids: bool = False) -> RunReport:
+    """Take new staging rows through bronze, silver, the dimensions and the fact.
+
+    With ``quarantine_bad_ids`` the window's rows with an ID off its format
+    are written to the ``bad_ids`` quarantine (one partition per window)
+    instead of being loaded into gold.
+    """
     wh.ensure_namespaces()
     report = RunReport()
     report.bronze = ingest_bronze(wh, staging)
@@ -118,7 +124,11 @@ def run_incremental_load(wh: Warehouse, staging: DataFrame) -> RunReport:
     if window.empty:
         return report
     report.gold = window
-    silver_rows = write_silver_batch(wh, window_filter(staging, window), window.lower)
+    rows = window_filter(staging, window)
+    if quarantine_bad_ids:
+        rows, bad = split_bad_ids(rows)
+        wh.write_quarantine("bad_ids", bad, window.lower)
+    silver_rows = write_silver_batch(wh, rows, window.lower)
     report.fact_merged = load_gold(wh, silver_rows, window.upper)
     return report
 

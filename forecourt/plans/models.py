@@ -160,3 +160,20 @@ def monthly_units_forecast(spark: SparkSession, tables_dir: str, horizon: int =
         value.alias("forecast_units"),
         "n_months",
     )
+
+
+def revenue_by_dealer_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and revenue per dealer identity cluster, counting linked IDs as one dealer.
+
+    Dealer IDs outside any cluster of two or more stand for themselves.
+    """
+    rows = read_staging(spark, tables_dir).where(F.col("Dealer_ID").isNotNull())
+    clusters = dealer_identity_clusters(spark, tables_dir).select("Dealer_ID", "cluster_id")
+    tagged = rows.join(clusters, "Dealer_ID", "left").withColumn(
+        "cluster_id", F.coalesce(F.col("cluster_id"), F.col("Dealer_ID"))
+    )
+    return tagged.groupBy("cluster_id").agg(
+        F.count_distinct("Dealer_ID").alias("n_dealer_ids"),
+        F.count(F.lit(1)).alias("n_sales"),
+        F.sum("Revenue").alias("revenue"),
+    )

@@ -184,3 +184,17 @@ def test_keys_do_not_depend_on_partitioning(spark):
 def test_branch_and_dealer_specs_name_their_columns():
     assert BRANCH.columns == ["Branch_ID", "BranchName", "dim_branch_key"]
     assert DEALER.columns == ["Dealer_ID", "DealerName", "dim_dealer_key"]
+
+
+def test_bad_ids_can_be_quarantined(spark):
+    wh = new_warehouse(spark)
+    good = [
+        ("BR000001", "DLR0000001", "Abc-M1", 100, 1, "DT00001", 1, 1, 2020, "North", "Oak", "Abc"),
+        ("BR000002", "DLR0000002", "Abc-M2", 200, 2, "DT00002", 2, 1, 2020, "South", "Elm", "Abc"),
+    ]
+    bad = ("XYZ9726", "XYZ0063", "ZYXM13", 22372413, 3, "DT00002", 31, 5, 2020, "Data Motors", "Data Dealers", "S")
+    run_incremental_load(wh, spark.createDataFrame(good + [bad], SALES_SCHEMA), quarantine_bad_ids=True)
+    held = spark.read.parquet(wh.quarantine_path("bad_ids")).collect()
+    assert [r.Branch_ID for r in held] == ["XYZ9726"]
+    assert {r.Branch_ID for r in wh.read_gold("dim_branch").collect()} == {"BR000001", "BR000002"}
+    assert wh.read_gold(FACT_TABLE).count() == 2

@@ -139,3 +139,25 @@ def test_forecast_matches_least_squares(spark, sf001):
             r = got[(b, h)]
             assert r.Year * 12 + r.Month - 1 == t
             assert r.forecast_units == pytest.approx(want, rel=1e-6, abs=1e-6)
+
+
+@pytest.mark.parametrize("data", ["sf001", "odd"])
+def test_revenue_by_dealer_cluster_matches_union_find(spark, request, data):
+    tables_dir = request.getfixturevalue(data)
+    _, pairs = duckdb_rows(
+        tables_dir,
+        "SELECT DISTINCT Dealer_ID, DealerName FROM car_sales_staging WHERE Dealer_ID IS NOT NULL AND DealerName IS NOT NULL",
+    )
+    cluster_of = {d: c for d, (c, _) in _clusters_brute_force(pairs).items()}
+    _, sales = duckdb_rows(
+        tables_dir, "SELECT Dealer_ID, Revenue FROM car_sales_staging WHERE Dealer_ID IS NOT NULL"
+    )
+    want = defaultdict(lambda: [set(), 0, None])
+    for d, rev in sales:
+        acc = want[cluster_of.get(d, d)]
+        acc[0].add(d)
+        acc[1] += 1
+        if rev is not None:
+            acc[2] = (acc[2] or 0) + rev
+    got = {r.cluster_id: (r.n_dealer_ids, r.n_sales, r.revenue) for r in models.revenue_by_dealer_cluster(spark, tables_dir).collect()}
+    assert got == {c: (len(v[0]), v[1], v[2]) for c, v in want.items()}

@@ -29,6 +29,7 @@ AUDITS = [
     (quality, "date_code_calendar_conflicts"),
     (quality, "id_format_violations"),
     (quality, "latest_member_attributes"),
+    (quality, "member_name_history"),
     (gold, "gold_dimension_integrity"),
     (gold, "orphan_fact_keys"),
     (gold, "gold_fact_grain_repeats"),
