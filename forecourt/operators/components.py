@@ -51,12 +51,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     checkpoint_dir(edges.sparkSession)
     current = _normalise(edges).checkpoint(eager=True)
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
-            current = nxt
+        nxt_size = nxt.count()
+        # Both edge sets are distinct: equal sizes and one inclusion mean equality.
+        done = nxt_size == size and nxt.join(current, ["a", "b"], "left_anti").isEmpty()
+        current, size = nxt, nxt_size
+        if done:
             break
-        current = nxt
     else:
         raise RuntimeError("connected components did not converge")
     centres = current.select(F.col("a").alias("node"), F.col("a").alias("component"))
