@@ -69,7 +69,3 @@ def latest_value(attribute: str, order: str = "Date_ID") -> Column:
 def utc_date(c: str | Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / 86400).cast("int"))
-
-
-def null_safe_equal(left: Column, right: Column) -> Column:
-    return left.eqNullSafe(right)

@@ -23,6 +23,7 @@ An empty window changes nothing and records nothing.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -42,7 +43,7 @@ from forecourt.operators.watermarks import (
 )
 from forecourt.plans.quality import split_bad_ids
 from forecourt.plans.reports import silver
-from forecourt.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, SALES_COLUMNS, dimension_schema
+from forecourt.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, SALES_COLUMNS, DimensionSpec, dimension_schema
 
 FACT_TABLE = "fact_sales"
 
@@ -77,17 +78,26 @@ def write_silver_batch(wh: Warehouse, rows: DataFrame, batch_id: str | None) ->
     return read_batch(wh, "silver", batch_id).drop("batch_id")
 
 
+def load_dimension(wh: Warehouse, silver_rows: DataFrame, spec: DimensionSpec, mark: str | None) -> DataFrame:
+    """Upsert one dimension from ``silver_rows`` and publish it, unless already loaded for ``mark``."""
+    current = wh.current_version(spec.table)
+    if current is None or mark is None or current[1] != mark:
+        stored = wh.read_gold(spec.table, dimension_schema(spec)).select(*spec.columns)
+        updated = upsert_dimension(stored, incoming_members(silver_rows, spec), spec)
+        wh.publish_gold(spec.table, updated.select(*spec.columns), mark)
+    return wh.read_gold(spec.table)
+
+
 def load_dimensions(wh: Warehouse, silver_rows: DataFrame, mark: str | None) -> dict[str, DataFrame]:
-    """Upsert all four dimensions from ``silver_rows`` and publish them."""
-    dims = {}
-    for spec in DIMENSIONS:
-        current = wh.current_version(spec.table)
-        if current is None or mark is None or current[1] != mark:
-            stored = wh.read_gold(spec.table, dimension_schema(spec)).select(*spec.columns)
-            updated = upsert_dimension(stored, incoming_members(silver_rows, spec), spec)
-            wh.publish_gold(spec.table, updated.select(*spec.columns), mark)
-        dims[spec.name] = wh.read_gold(spec.table)
-    return dims
+    """Upsert all four dimensions from ``silver_rows`` and publish them.
+
+    Each dimension reads only silver and itself, so the four loads are
+    submitted as concurrent Spark jobs; their small stages then share the
+    cluster instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        futures = {spec.name: pool.submit(load_dimension, wh, silver_rows, spec, mark) for spec in DIMENSIONS}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def load_fact(wh: Warehouse, silver_rows: DataFrame, dims: dict[str, DataFrame], mark: str | None) -> bool:
@@ -144,9 +154,14 @@ def full_refresh(wh: Warehouse, staging: DataFrame) -> None:
     rows = window_filter(staging, LoadWindow(None, upper))
     wh.overwrite_silver(silver(rows))
     silver_rows = wh.read_layer("silver").drop("batch_id")
-    for spec in DIMENSIONS:
+
+    def rebuild(spec: DimensionSpec) -> DataFrame:
         wh.publish_gold(spec.table, build_dimension(silver_rows, spec), upper)
-    dims = {spec.name: wh.read_gold(spec.table) for spec in DIMENSIONS}
+        return wh.read_gold(spec.table)
+
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        futures = {spec.name: pool.submit(rebuild, spec) for spec in DIMENSIONS}
+        dims = {name: f.result() for name, f in futures.items()}
     wh.publish_gold(FACT_TABLE, batch_facts(silver_rows, dims).select(*FACT_COLUMNS), upper)
     wh.append_log(watermark_rows(wh.spark, wh.read_log(), [(BRONZE, upper), (GOLD, upper)]))
 

@@ -22,7 +22,6 @@ Tables are also registered in Spark's catalog (``<namespace>_silver`` and
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -228,7 +227,3 @@ class Warehouse:
             .parquet(path)
         )
         return path
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
