@@ -1,4 +1,4 @@
-"""Reference SQL: what a query returns, stated in plain SQL over the input tables.
+"""Expected results in plain SQL: what each exactly-defined job returns.
 
 Each ``<query>.sql`` file states one job's result over the input tables
 registered as views under their own names. It is written for a single-node SQL

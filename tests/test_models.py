@@ -9,14 +9,14 @@ import pytest
 from compare import assert_same, duckdb_rows
 from forecourt.functions.text import normal_form
 from forecourt.plans import models
-from forecourt.plans import sql as reference
+from forecourt.plans import sql as expected_sql
 
 
 @pytest.mark.parametrize("name", ["unit_price_fit", "revenue_outlier_flags"])
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_matches_reference(spark, request, name, data):
+def test_matches_sql(spark, request, name, data):
     tables_dir = request.getfixturevalue(data)
-    assert_same(getattr(models, name)(spark, tables_dir), tables_dir, reference.load(name))
+    assert_same(getattr(models, name)(spark, tables_dir), tables_dir, expected_sql.load(name))
 
 
 @pytest.mark.parametrize("data", ["sf001", "odd"])

@@ -1,10 +1,10 @@
-"""Pending-window previews against their reference SQL."""
+"""Pending-window previews against their expected SQL."""
 
 import pytest
 
 from compare import assert_same
 from forecourt.plans import pending
-from forecourt.plans import sql as reference
+from forecourt.plans import sql as expected_sql
 
 NAMES = [
     "load_window_bounds",
@@ -21,9 +21,9 @@ NAMES = [
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_matches_reference(spark, request, name, data):
+def test_matches_sql(spark, request, name, data):
     tables_dir = request.getfixturevalue(data)
-    assert_same(getattr(pending, name)(spark, tables_dir), tables_dir, reference.load(name))
+    assert_same(getattr(pending, name)(spark, tables_dir), tables_dir, expected_sql.load(name))
 
 
 def test_window_bounds_reach_the_scan(spark, sf001):

@@ -1,10 +1,10 @@
-"""Staging reports against their reference SQL, on generated and on odd data."""
+"""Staging reports against their expected SQL, on generated and on odd data."""
 
 import pytest
 
 from compare import assert_same
 from forecourt.plans import gold, quality, reports
-from forecourt.plans import sql as reference
+from forecourt.plans import sql as expected_sql
 
 REPORTS = [
     "units_by_year_branch",
@@ -44,10 +44,10 @@ CASES = [(reports, n) for n in REPORTS] + AUDITS
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 @pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_matches_reference(spark, request, module, name, data):
+def test_matches_sql(spark, request, module, name, data):
     tables_dir = request.getfixturevalue(data)
     df = getattr(module, name)(spark, tables_dir)
-    assert_same(df, tables_dir, reference.load(name))
+    assert_same(df, tables_dir, expected_sql.load(name))
 
 
 def test_units_report_order(spark, odd):
