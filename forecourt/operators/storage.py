@@ -95,7 +95,9 @@ class Warehouse:
         if self._namespaces_ready:
             return
         for layer in ("silver", "gold"):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}_{layer}")
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS {self.namespace}_{layer} LOCATION '{self.root}/catalog/{layer}'"
+            )
         self._namespaces_ready = True
 
     def _register(self, layer: str, table: str, path: str) -> None:
