@@ -23,6 +23,7 @@ Tables are also registered in Spark's catalog (``<namespace>_silver`` and
 from __future__ import annotations
 
 import re
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,7 @@ class Warehouse:
         self.fs = FileSystem(spark)
         self._adopted: dict[str, tuple[str, str | None]] | None = None
         self._namespaces_ready = False
+        self._lock = threading.RLock()
 
     # -- paths -------------------------------------------------------------
     @property
@@ -92,13 +94,14 @@ class Warehouse:
     # -- catalog -------------------------------------------------------------
     def ensure_namespaces(self) -> None:
         """Create the silver and gold databases when missing."""
-        if self._namespaces_ready:
-            return
-        for layer in ("silver", "gold"):
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS {self.namespace}_{layer} LOCATION '{self.root}/catalog/{layer}'"
-            )
-        self._namespaces_ready = True
+        with self._lock:
+            if self._namespaces_ready:
+                return
+            for layer in ("silver", "gold"):
+                self.spark.sql(
+                    f"CREATE DATABASE IF NOT EXISTS {self.namespace}_{layer} LOCATION '{self.root}/catalog/{layer}'"
+                )
+            self._namespaces_ready = True
 
     def _register(self, layer: str, table: str, path: str) -> None:
         name = f"{self.namespace}_{layer}.{table}"
@@ -122,15 +125,19 @@ class Warehouse:
             return
         record = self.spark.createDataFrame(tables, "table string, path string, mark string")
         record.coalesce(1).write.mode("append").parquet(self.adopted_path)
-        self._adopted = None
+        with self._lock:
+            self._adopted = None
 
     def _adoptions(self) -> dict[str, tuple[str, str | None]]:
-        if self._adopted is None:
-            self._adopted = {}
-            if self.fs.exists(self.adopted_path):
-                for r in self.spark.read.parquet(self.adopted_path).collect():
-                    self._adopted[r["table"]] = (r["path"], r["mark"])
-        return self._adopted
+        # Loads run from several threads: fill the mapping completely before publishing it.
+        with self._lock:
+            if self._adopted is None:
+                found = {}
+                if self.fs.exists(self.adopted_path):
+                    for r in self.spark.read.parquet(self.adopted_path).collect():
+                        found[r["table"]] = (r["path"], r["mark"])
+                self._adopted = found
+            return self._adopted
 
     def versions(self, table: str) -> list[tuple[int, str | None, str]]:
         """Committed versions of a gold table: (number, mark, folder path)."""
