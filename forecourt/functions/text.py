@@ -7,13 +7,19 @@ it to distinct values, after pre-aggregation, never to raw sales rows.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
 import regex
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Python workers may not have this package on their path: ship this module's
+# functions by value with the tasks that use them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _WHITE_SPACE_RUN = regex.compile(r"\p{White_Space}+")
 
 

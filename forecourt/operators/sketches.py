@@ -13,15 +13,21 @@ count and at most ``N / (k + 1)`` below it, N being all rows counted. Only
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.config import checkpoint_dir
 
+# Python workers may not have this package on their path: ship this module's
+# functions by value with the tasks that use them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("value", T.StringType()),
