@@ -44,7 +44,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(out)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node with an edge; component = smallest node.
 
     ``edges`` has columns ``a`` and ``b`` of one comparable type.
@@ -52,16 +52,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     checkpoint_dir(edges.sparkSession)
     current = _normalise(edges).checkpoint(eager=True)
     size = current.count()
-    for _ in range(max_rounds):
+    done = False
+    while not done:
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
         nxt_size = nxt.count()
         # Both edge sets are distinct: equal sizes and one inclusion mean equality.
         done = nxt_size == size and nxt.join(current, ["a", "b"], "left_anti").isEmpty()
         current, size = nxt, nxt_size
-        if done:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     centres = current.select(F.col("a").alias("node"), F.col("a").alias("component"))
     leaves = current.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
     return centres.unionByName(leaves).groupBy("node").agg(F.min("component").alias("component"))

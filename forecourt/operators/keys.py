@@ -9,9 +9,7 @@ because range bounds are sampled and could move between evaluations. The only
 thing collected is one count per partition.
 
 The members are materialised once first, so the (possibly expensive) plan
-that finds them runs once. A set of at most ``SMALL_SET`` members is then
-numbered by one ordered window in a single task, which is bounded work; larger
-sets take the range-partitioned path.
+that finds them runs once.
 
 The result equals ``start - 1 + row_number() OVER (ORDER BY natural_key)``
 however the input is partitioned.
@@ -19,16 +17,13 @@ however the input is partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.config import checkpoint_dir
 
 _ID_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
-# Largest member set numbered in a single task.
-SMALL_SET = 200_000
-
 
 def next_key(dim: DataFrame, key: str) -> int:
     """Greatest stored key plus one; 1 for an empty or missing dimension."""
@@ -54,13 +49,6 @@ def assign_dense_keys(
     items = order_by if isinstance(order_by, list) else [order_by]
     order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in items]
     members = members.checkpoint(eager=True)
-    size = members.count()
-    if size == 0:
-        return members.withColumn(key_name, F.lit(None).cast("long"))
-    if size <= SMALL_SET:
-        return members.withColumn(
-            key_name, (F.lit(start - 1) + F.row_number().over(Window.orderBy(*order))).cast("long")
-        )
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = members.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("__pid", F.spark_partition_id()).withColumn(

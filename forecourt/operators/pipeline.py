@@ -10,26 +10,29 @@ to repeat after a stop:
 2. Silver: the gold window (above the gold mark) is enriched and
    written as the silver partition named after the window's lower bound, and
    read back from there, which cuts the lineage for what follows.
-3. Dimensions: each is upserted and published as a new version
-   tagged with the window's upper bound; a version already tagged with it
-   is not loaded again.
-4. Fact: keyed, merged on the four keys and published with the same
-   tag; then the gold mark is recorded. A rerun that finds the fact already
-   tagged with the mark only records the mark, so a replay never merges a
-   batch twice.
-
-An empty window changes nothing and records nothing.
+3. Gold: the four dimensions are upserted, then the fact is keyed and merged
+   on its four keys. Only parts of the fact with the window's date keys are
+   read and replaced.
+4. The five tables are published together with the window's upper bound, and
+   the gold mark is recorded. Until then readers and reruns see the star as it
+   was, so a rerun repeats the gold step from there with all rows that are in
+   staging by then. A run that finds the published star ahead of the log
+   records its mark first, so no batch is merged twice.
+
+The newest ``Date_ID`` is read once per run. An empty window changes nothing
+and records nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.dimensions import build_dimension, incoming_members, upsert_dimension
+from forecourt.operators.dimensions import build_dimension, incoming_members, key_map, upsert_dimension
 from forecourt.operators.facts import batch_facts, merge_facts
 from forecourt.operators.storage import Warehouse
 from forecourt.operators.watermarks import (
@@ -43,7 +46,7 @@ from forecourt.operators.watermarks import (
 )
 from forecourt.plans.quality import split_bad_ids
 from forecourt.plans.reports import silver
-from forecourt.schema import DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, SALES_COLUMNS, DimensionSpec, dimension_schema
+from forecourt.schema import DATE, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, SALES_COLUMNS, DimensionSpec, dimension_schema
 
 FACT_TABLE = "fact_sales"
 
@@ -52,14 +55,16 @@ FACT_TABLE = "fact_sales"
 class RunReport:
     bronze: LoadWindow | None = None
     gold: LoadWindow | None = None
-    fact_merged: bool = False
 
 
-def ingest_bronze(wh: Warehouse, staging: DataFrame) -> LoadWindow | None:
-    """Copy staging rows newer than the bronze mark into bronze; record the new mark."""
+def ingest_bronze(wh: Warehouse, staging: DataFrame, upper: str | None = None) -> LoadWindow | None:
+    """Copy staging rows newer than the bronze mark into bronze; record the new mark.
+
+    ``upper`` is the newest ``Date_ID`` to take; by default, of all.
+    """
     log = wh.read_log()
     mark = last_values(log).get(BRONZE)
-    window = LoadWindow(mark, current_value(staging, above=mark))
+    window = LoadWindow(mark, upper or current_value(staging, above=mark))
     if window.empty:
         return None
     wh.write_batch("bronze", window_filter(staging, window).select(*SALES_COLUMNS), window.lower)
@@ -78,45 +83,61 @@ def write_silver_batch(wh: Warehouse, rows: DataFrame, batch_id: str | None) ->
     return read_batch(wh, "silver", batch_id).drop("batch_id")
 
 
-def load_dimension(wh: Warehouse, silver_rows: DataFrame, spec: DimensionSpec, mark: str | None) -> DataFrame:
-    """Upsert one dimension from ``silver_rows`` and publish it, unless already loaded for ``mark``."""
-    current = wh.current_version(spec.table)
-    if current is None or mark is None or current[1] != mark:
-        stored = wh.read_gold(spec.table, dimension_schema(spec)).select(*spec.columns)
-        updated = upsert_dimension(stored, incoming_members(silver_rows, spec), spec)
-        wh.publish_gold(spec.table, updated.select(*spec.columns), mark)
-    return wh.read_gold(spec.table)
-
-
-def load_dimensions(wh: Warehouse, silver_rows: DataFrame, mark: str | None) -> dict[str, DataFrame]:
-    """Upsert all four dimensions from ``silver_rows`` and publish them.
+def load_dimensions(wh: Warehouse, silver_rows: DataFrame) -> dict[str, tuple]:
+    """Upsert all four dimensions from ``silver_rows``; by table, what ``publish`` takes.
 
     Each dimension reads only silver and itself, so the four loads are
     submitted as concurrent Spark jobs; their small stages then share the
     cluster instead of queueing one after another.
     """
-    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-        futures = {spec.name: pool.submit(load_dimension, wh, silver_rows, spec, mark) for spec in DIMENSIONS}
-        return {name: f.result() for name, f in futures.items()}
 
+    def load(spec: DimensionSpec) -> tuple:
+        stored = wh.read_gold(spec.table, dimension_schema(spec)).select(*spec.columns)
+        updated = upsert_dimension(stored, incoming_members(silver_rows, spec), spec)
+        return wh.write_part(spec.table, updated.select(*spec.columns))
 
-def load_fact(wh: Warehouse, silver_rows: DataFrame, dims: dict[str, DataFrame], mark: str | None) -> bool:
-    """Merge the window's sales into the fact and publish; False when already published."""
-    current = wh.current_version(FACT_TABLE)
-    if current is not None and mark is not None and current[1] == mark:
-        return False
-    stored = wh.read_gold(FACT_TABLE, FACT_SCHEMA).select(*FACT_COLUMNS)
-    merged = merge_facts(stored, batch_facts(silver_rows, dims))
-    wh.publish_gold(FACT_TABLE, merged.select(*FACT_COLUMNS), mark)
-    return True
+    return _concurrently(load)
 
 
-def load_gold(wh: Warehouse, silver_rows: DataFrame, mark: str) -> bool:
-    """Dimensions first, then the fact, then the gold mark."""
-    dims = load_dimensions(wh, silver_rows, mark)
-    merged = load_fact(wh, silver_rows, dims, mark)
+def _concurrently(load: Callable[[DimensionSpec], tuple]) -> dict[str, tuple]:
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        futures = {spec.table: pool.submit(load, spec) for spec in DIMENSIONS}
+        return {table: f.result() for table, f in futures.items()}
+
+
+def load_fact(wh: Warehouse, silver_rows: DataFrame, dims: dict[str, DataFrame]) -> tuple:
+    """Merge the window's sales into the fact; what ``publish`` takes.
+
+    Parts without the window's date keys are taken over as they are.
+    """
+    key = DATE.surrogate_key
+    days = key_map(dims[DATE.name], DATE).join(silver_rows.select(DATE.natural_key).distinct(), DATE.natural_key)
+    low, high = days.agg(F.min(key), F.max(key)).first()
+    schema, parts = wh.star().tables.get(FACT_TABLE, (FACT_SCHEMA.json(), ()))
+    touched = tuple(p for p in parts if p.touches(low, high))
+    merged = merge_facts(wh.read_parts(schema, touched).select(*FACT_COLUMNS), batch_facts(silver_rows, dims))
+    schema, new = wh.write_part(FACT_TABLE, merged.select(*FACT_COLUMNS), key)
+    return schema, (*(p for p in parts if p not in touched), *new)
+
+
+def load_gold(wh: Warehouse, silver_rows: DataFrame, mark: str, tag: str | None = None) -> None:
+    """Dimensions first, then the fact; publish them together, then record the gold mark."""
+    tables = load_dimensions(wh, silver_rows)
+    dims = {spec.name: wh.read_parts(*tables[spec.table]) for spec in DIMENSIONS}
+    tables[FACT_TABLE] = load_fact(wh, silver_rows, dims)
+    wh.publish(tables, mark, tag)
     wh.append_log(watermark_rows(wh.spark, wh.read_log(), [(GOLD, mark)]))
-    return merged
+
+
+def load_marks(wh: Warehouse) -> dict[str, str | None]:
+    """The recorded marks; a published star whose mark isn't recorded yet gets it now."""
+    log = wh.read_log()
+    marks = last_values(log)
+    published = wh.star().mark
+    if published is not None and (marks.get(GOLD) or "") < published:
+        wh.append_log(watermark_rows(wh.spark, log, [(GOLD, published)]))
+        marks[GOLD] = published
+    return marks
 
 
 def run_incremental_load(wh: Warehouse, staging: DataFrame, quarantine_bad_ids: bool = False) -> RunReport:
@@ -128,9 +149,12 @@ def run_incremental_load(wh: Warehouse, staging: DataFrame, quarantine_bad_ids:
     """
     wh.ensure_namespaces()
     report = RunReport()
-    report.bronze = ingest_bronze(wh, staging)
-    mark = last_values(wh.read_log()).get(GOLD)
-    window = LoadWindow(mark, current_value(staging, above=mark))
+    marks = load_marks(wh)
+    mark = marks.get(GOLD)
+    both = [marks.get(BRONZE), mark]
+    upper = current_value(staging, above=None if None in both else min(both))
+    report.bronze = ingest_bronze(wh, staging, upper) if upper else None
+    window = LoadWindow(mark, upper)
     if window.empty:
         return report
     report.gold = window
@@ -139,7 +163,7 @@ def run_incremental_load(wh: Warehouse, staging: DataFrame, quarantine_bad_ids:
         rows, bad = split_bad_ids(rows)
         wh.write_quarantine("bad_ids", bad, window.lower)
     silver_rows = write_silver_batch(wh, rows, window.lower)
-    report.fact_merged = load_gold(wh, silver_rows, window.upper)
+    load_gold(wh, silver_rows, window.upper)
     return report
 
 
@@ -155,15 +179,12 @@ def full_refresh(wh: Warehouse, staging: DataFrame) -> None:
     wh.overwrite_silver(silver(rows))
     silver_rows = wh.read_layer("silver").drop("batch_id")
 
-    def rebuild(spec: DimensionSpec) -> DataFrame:
-        wh.publish_gold(spec.table, build_dimension(silver_rows, spec), upper)
-        return wh.read_gold(spec.table)
-
-    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
-        futures = {spec.name: pool.submit(rebuild, spec) for spec in DIMENSIONS}
-        dims = {name: f.result() for name, f in futures.items()}
-    wh.publish_gold(FACT_TABLE, batch_facts(silver_rows, dims).select(*FACT_COLUMNS), upper)
-    wh.append_log(watermark_rows(wh.spark, wh.read_log(), [(BRONZE, upper), (GOLD, upper)]))
+    tables = _concurrently(lambda spec: wh.write_part(spec.table, build_dimension(silver_rows, spec)))
+    dims = {spec.name: wh.read_parts(*tables[spec.table]) for spec in DIMENSIONS}
+    tables[FACT_TABLE] = wh.write_part(FACT_TABLE, batch_facts(silver_rows, dims).select(*FACT_COLUMNS), DATE.surrogate_key)
+    wh.publish(tables, upper)
+    if upper is not None:
+        wh.append_log(watermark_rows(wh.spark, wh.read_log(), [(BRONZE, upper), (GOLD, upper)]))
 
 
 def attach_tables(
@@ -172,12 +193,11 @@ def attach_tables(
     """Adopt an existing warehouse state: copy the load log, take gold tables in place.
 
     ``dims`` maps dimension names to Parquet paths; ``fact`` is the fact's
-    path. They become version 0, tagged with the log's gold mark.
+    path. Tables that don't exist are left out; the first load creates them.
     """
     wh.ensure_namespaces()
     wh.append_log(log)
-    mark = last_values(log).get(GOLD)
-    tables = [(spec.table, dims[spec.name], mark) for spec in DIMENSIONS if dims and spec.name in dims]
+    tables = {spec.table: (dims[spec.name], None) for spec in DIMENSIONS if dims and spec.name in dims}
     if fact is not None:
-        tables.append((FACT_TABLE, fact, mark))
-    wh.adopt_gold(tables)
+        tables[FACT_TABLE] = fact, DATE.surrogate_key
+    wh.adopt_gold({t: (path, key) for t, (path, key) in tables.items() if wh.fs.exists(path)}, last_values(log).get(GOLD))

@@ -1,88 +1,14 @@
-"""One-pass summaries: heavy hitters, distinct counts and quantiles.
+"""One-pass summaries: distinct counts and quantiles.
 
-Distinct counts and quantiles use Spark's built-in mergeable sketches (HLL
-via DataSketches, Greenwald-Khanna via ``percentile_approx``); both combine
-partial sketches map-side, so a hot group is summarised in parallel.
-
-Heavy hitters use Misra-Gries summaries (Misra & Gries, 1982; mergeable as
-shown by Agarwal et al., 2012): each partition keeps at most ``k`` counters,
-and the summaries are summed per value. An estimate is never above the true
-count and at most ``N / (k + 1)`` below it, N being all rows counted. Only
-``k`` rows per partition cross the shuffle, whatever the data size.
+Both use Spark's built-in mergeable sketches (HLL via DataSketches,
+Greenwald-Khanna via ``percentile_approx``) and combine partial sketches
+map-side, so a hot group is summarised in parallel.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from forecourt.config import checkpoint_dir
-
-# Python workers may not have this package on their path: ship this module's
-# functions by value with the tasks that use them.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("value", T.StringType()),
-        T.StructField("cnt", T.LongType()),
-        T.StructField("is_total", T.BooleanType()),
-    ]
-)
-
-
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for batch in batches:
-            values = batch["value"]
-            total += len(values)
-            vc = values.value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
-        counts = _reduce(counts, k) if counts is not None else pd.Series(dtype="int64")
-        out = pd.DataFrame({"value": counts.index.astype(str), "cnt": counts.values.astype("int64"), "is_total": False})
-        total_row = pd.DataFrame({"value": [None], "cnt": [total], "is_total": [True]})
-        yield pd.concat([out, total_row], ignore_index=True)
-
-    return summarise
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
-    counts = counts.sort_values(ascending=False)
-    if len(counts) <= k:
-        return counts
-    cut = counts.iloc[k]
-    kept = counts.iloc[:k] - cut
-    return kept[kept > 0]
-
-
-def heavy_hitters(values: DataFrame, column: str, share: float, k: int) -> DataFrame:
-    """Values holding at least ``share`` of the non-NULL rows, with estimated counts.
-
-    Returns every value whose true count is at least ``share * N`` and none
-    whose true count is below ``share * N - N / (k + 1)``; estimates are at
-    most ``N / (k + 1)`` below the truth.
-    """
-    checkpoint_dir(values.sparkSession)
-    src = values.select(F.col(column).cast("string").alias("value")).where(F.col("value").isNotNull())
-    summary = src.mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
-    merged = summary.groupBy("is_total", "value").agg(F.sum("cnt").alias("cnt")).checkpoint(eager=True)
-    total_row = merged.where("is_total").agg(F.sum("cnt").alias("n")).first()
-    n = int(total_row["n"] or 0)
-    threshold = share * n - n / (k + 1)
-    return merged.where(~F.col("is_total") & (F.col("cnt") >= F.lit(threshold))).select(
-        F.col("value").alias(column), F.col("cnt").alias("rows_est")
-    )
 
 
 def approx_distinct(column: str, lg_config_k: int = 14) -> Column:

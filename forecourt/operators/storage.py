@@ -4,34 +4,63 @@ Layout under one root folder (any path Spark can write, e.g. object storage)::
 
     bronze/batch_id=<lower bound>/   raw rows, one partition per ingest batch
     silver/batch_id=<lower bound>/   enriched rows, one partition per batch
-    gold/<table>/v000001[_<mark>]/   one folder per published version
+    gold/<table>/<id>/               parts of the gold tables
+    control/star/v000001/            which parts make up the star, one folder per version
     control/watermarks/              the load log (Parquet, appended)
     quarantine/<kind>/               rows set aside for review
 
-Gold tables are Parquet, which cannot be updated in place, so a merge writes
-the whole new table into the next version folder and readers switch to it
-once Spark's ``_SUCCESS`` marker is there. A failed write leaves the previous
-version current and readable. A version folder may carry the load mark it
-reflects, which lets a rerun tell whether its fact merge was already
-published. Batch partitions are written with dynamic partition overwrite, so
-a retried batch replaces its own partition instead of adding to it.
-
-Tables are also registered in Spark's catalog (``<namespace>_silver`` and
-``<namespace>_gold`` databases) and repointed on each publish.
+Gold tables are Parquet, which cannot be updated in place, so a load writes
+new parts and then publishes all tables it changed with one small list of
+parts. Readers use the newest list with Spark's ``_SUCCESS`` marker, so they
+see the four dimensions and the fact of one load, whenever it stops. A list
+also carries the load mark it reflects. Parts that a load doesn't touch are
+listed again, not copied. Batch partitions are written with dynamic partition
+overwrite, so a retried batch replaces its own partition.
+
+Silver and the gold tables can be read by name (``<namespace>_silver`` and
+``<namespace>_gold`` databases). The names are views over the current files;
+opening the warehouse in a later session creates them anew.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import threading
+import uuid
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forecourt.schema import WATERMARK_SCHEMA
+from forecourt.schema import SALES_SCHEMA, SILVER_SCHEMA, WATERMARK_SCHEMA
+
+_STAR = "version long, mark string, tag string, table string, schema string, path string, low long, high long"
+_BATCH = T.StructField("batch_id", T.StringType())
+
+
+@dataclass(frozen=True)
+class Part:
+    """A folder of a gold table's rows; ``low`` and ``high`` bound its keys where it was written by one."""
+
+    path: str
+    low: int | None = None
+    high: int | None = None
+
+    def touches(self, low: int | None, high: int | None) -> bool:
+        """Whether a row with a key from ``low`` to ``high`` may be in here."""
+        return self.low is None or low is None or (self.low <= high and low <= self.high)
 
-_VERSION = re.compile(r"^v(\d{6})(?:_(.*))?$")
+
+@dataclass(frozen=True)
+class Star:
+    """One published state of the gold tables: their schemas and parts."""
+
+    version: int = 0
+    mark: str | None = None
+    tag: str | None = None
+    tables: dict[str, tuple[str, tuple[Part, ...]]] = field(default_factory=dict)
 
 
 class FileSystem:
@@ -64,7 +93,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.namespace = re.sub(r"[^0-9a-zA-Z_]", "_", namespace)
         self.fs = FileSystem(spark)
-        self._adopted: dict[str, tuple[str, str | None]] | None = None
+        self._star = Star()
         self._namespaces_ready = False
         self._lock = threading.RLock()
 
@@ -82,8 +111,8 @@ class Warehouse:
         return f"{self.root}/control/watermarks"
 
     @property
-    def adopted_path(self) -> str:
-        return f"{self.root}/control/adopted"
+    def star_path(self) -> str:
+        return f"{self.root}/control/star"
 
     def gold_path(self, table: str) -> str:
         return f"{self.root}/gold/{table}"
@@ -91,9 +120,9 @@ class Warehouse:
     def quarantine_path(self, kind: str) -> str:
         return f"{self.root}/quarantine/{kind}"
 
-    # -- catalog -------------------------------------------------------------
+    # -- names ---------------------------------------------------------------
     def ensure_namespaces(self) -> None:
-        """Create the silver and gold databases when missing."""
+        """Create the silver and gold databases when missing, and the names of what is stored."""
         with self._lock:
             if self._namespaces_ready:
                 return
@@ -102,93 +131,97 @@ class Warehouse:
                     f"CREATE DATABASE IF NOT EXISTS {self.namespace}_{layer} LOCATION '{self.root}/catalog/{layer}'"
                 )
             self._namespaces_ready = True
+            self._name_silver()
+            for table in self.star().tables:
+                self._name_gold(table)
 
-    def _register(self, layer: str, table: str, path: str) -> None:
-        name = f"{self.namespace}_{layer}.{table}"
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {name}")
-        else:
-            self.spark.catalog.createTable(name, path=path, source="parquet")
+    def _name(self, layer: str, table: str, paths: list[str], schema: T.StructType) -> None:
+        columns = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+        rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{p}`" for p in paths)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(layer, table)} AS {rows or f'SELECT {columns} WHERE false'}")
 
-    def table_name(self, layer: str, table: str) -> str:
-        return f"{self.namespace}_{layer}.{table}"
+    def _name_silver(self) -> None:
+        stored = any(d.startswith("batch_id=") for d in self.fs.list_dirs(self.silver_path))
+        self._name("silver", "sales", [self.silver_path] if stored else [], T.StructType([*SILVER_SCHEMA.fields, _BATCH]))
 
-    # -- gold versions -------------------------------------------------------
-    def adopt_gold(self, tables: list[tuple[str, str, str | None]]) -> None:
-        """Take existing Parquet tables, given as (table, path, mark), as version 0, in place.
+    def _name_gold(self, table: str) -> None:
+        schema, parts = self.star().tables[table]
+        self._name("gold", table, [p.path for p in parts], T.StructType.fromJson(json.loads(schema)))
 
-        Nothing is copied: an adopted folder is only ever read, and the first
-        publish writes version 1 inside the warehouse.
-        """
-        if not tables:
-            return
-        record = self.spark.createDataFrame(tables, "table string, path string, mark string")
-        record.coalesce(1).write.mode("append").parquet(self.adopted_path)
-        with self._lock:
-            self._adopted = None
+    def table_name(self, layer: str, table: str) -> str:
+        return f"{self.namespace}_{layer}.{table}"
 
-    def _adoptions(self) -> dict[str, tuple[str, str | None]]:
-        # Loads run from several threads: fill the mapping completely before publishing it.
+    # -- gold ----------------------------------------------------------------
+    def star(self) -> Star:
+        """The newest published state; without tables before the first one."""
         with self._lock:
-            if self._adopted is None:
-                found = {}
-                if self.fs.exists(self.adopted_path):
-                    for r in self.spark.read.parquet(self.adopted_path).collect():
-                        found[r["table"]] = (r["path"], r["mark"])
-                self._adopted = found
-            return self._adopted
-
-    def versions(self, table: str) -> list[tuple[int, str | None, str]]:
-        """Committed versions of a gold table: (number, mark, folder path)."""
-        base = self.gold_path(table)
-        out = []
-        adopted = self._adoptions().get(table)
-        if adopted:
-            out.append((0, adopted[1], adopted[0]))
-        for name in self.fs.list_dirs(base):
-            m = _VERSION.match(name)
-            if m and self.fs.exists(f"{base}/{name}/_SUCCESS"):
-                out.append((int(m.group(1)), m.group(2), f"{base}/{name}"))
-        return sorted(out)
-
-    def _all_version_numbers(self, table: str) -> list[int]:
-        nums = []
-        for name in self.fs.list_dirs(self.gold_path(table)):
-            m = _VERSION.match(name)
-            if m:
-                nums.append(int(m.group(1)))
-        return nums
-
-    def gold_exists(self, table: str) -> bool:
-        return bool(self.versions(table))
-
-    def current_version(self, table: str) -> tuple[int, str | None, str] | None:
-        v = self.versions(table)
-        return v[-1] if v else None
-
-    def read_gold(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-        cur = self.current_version(table)
-        if cur is None:
-            if schema is None:
-                return None
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(cur[2])
-
-    def publish_gold(self, table: str, df: DataFrame, mark: str | None = None) -> str:
-        """Write ``df`` as the next version and make it current.
-
-        The new folder is never one the plan reads from, so a merge that reads
-        the current version can write its result safely.
+            done = [d for d in self.fs.list_dirs(self.star_path) if self.fs.exists(f"{self.star_path}/{d}/_SUCCESS")]
+            if done and int(done[-1][1:]) != self._star.version:
+                rows = self.spark.read.schema(_STAR).parquet(f"{self.star_path}/{done[-1]}").collect()
+                tables: dict[str, tuple[str, tuple[Part, ...]]] = {}
+                for r in sorted(rows, key=lambda r: (r["table"], r["path"] or "")):
+                    parts = tables.get(r["table"], (None, ()))[1]
+                    tables[r["table"]] = (r["schema"], (*parts, Part(r["path"], r["low"], r["high"])) if r["path"] else parts)
+                self._star = Star(int(done[-1][1:]), rows[0]["mark"], rows[0]["tag"], tables)
+            return self._star
+
+    def write_part(self, table: str, df: DataFrame, key: str | None = None) -> tuple[str, tuple[Part, ...]]:
+        """Write rows of a gold table, for ``publish``: their schema, and the part unless there are none.
+
+        With ``key``, the part knows the range of that column.
         """
+        path = f"{self.gold_path(table)}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        part = self._part(path, df.schema, key)
+        return df.schema.json(), (part,) if part else ()
+
+    def _part(self, path: str, schema: T.StructType, key: str | None) -> Part | None:
+        known = F.col(key) if key else F.lit(None).cast("long")
+        r = self.spark.read.schema(schema).parquet(path).agg(F.count("*"), F.count(known), F.min(known), F.max(known)).first()
+        return (Part(path, r[2], r[3]) if r[1] == r[0] else Part(path)) if r[0] else None
+
+    def publish(self, tables: dict[str, tuple[str, tuple[Part, ...]]], mark: str | None = None, tag: str | None = None) -> None:
+        """Make the given tables current, all at once; others stay as they are."""
         self.ensure_namespaces()
-        nums = self._all_version_numbers(table)
-        n = (max(nums) if nums else 0) + 1
-        name = f"v{n:06d}" + (f"_{mark}" if mark else "")
-        path = f"{self.gold_path(table)}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        self._register("gold", table, path)
-        return path
+        star = self.star()
+        numbers = [int(d[1:]) for d in self.fs.list_dirs(self.star_path)]
+        version = max([0, *numbers]) + 1
+        rows = [
+            (version, mark, tag, table, schema, p and p.path, p and p.low, p and p.high)
+            for table, (schema, parts) in (star.tables | tables).items()
+            for p in parts or (None,)
+        ]
+        self.spark.createDataFrame(rows, _STAR).coalesce(1).write.parquet(f"{self.star_path}/v{version:06d}")
+        for table in tables:
+            self._name_gold(table)
+
+    def publish_gold(self, table: str, df: DataFrame, mark: str | None = None) -> None:
+        """Replace one gold table."""
+        self.publish({table: self.write_part(table, df)}, mark)
+
+    def adopt_gold(self, tables: dict[str, tuple[str, str | None]], mark: str | None) -> None:
+        """Take existing Parquet tables, by name (path, key column), in place; they are only ever read."""
+        found = {}
+        for table, (path, key) in tables.items():
+            schema = self.spark.read.parquet(path).schema
+            part = self._part(path, schema, key)
+            found[table] = schema.json(), (part,) if part else ()
+        if found:
+            self.publish(found, mark)
+
+    def current_version(self, table: str) -> tuple[str | None, tuple[Part, ...]] | None:
+        """The star's mark and the table's parts."""
+        star = self.star()
+        return (star.mark, star.tables[table][1]) if table in star.tables else None
+
+    def read_parts(self, schema: str, parts: tuple[Part, ...]) -> DataFrame:
+        kind = T.StructType.fromJson(json.loads(schema))
+        return self.spark.read.schema(kind).parquet(*[p.path for p in parts]) if parts else self.spark.createDataFrame([], kind)
+
+    def read_gold(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
+        """A gold table as published; if it is missing, no rows of ``schema``."""
+        stored = self.star().tables.get(table, (schema.json(), ()) if schema else None)
+        return self.read_parts(*stored) if stored else None
 
     # -- bronze and silver ---------------------------------------------------
     def write_batch(self, layer: str, df: DataFrame, batch_id: str | None) -> None:
@@ -203,19 +236,23 @@ class Warehouse:
         )
         if layer == "silver":
             self.ensure_namespaces()
-            self._register("silver", "carsales", path)
+            self._name_silver()
 
-    def read_layer(self, layer: str) -> DataFrame | None:
+    def read_layer(self, layer: str) -> DataFrame:
+        """All of bronze or silver; no rows before the first batch."""
         path = self.bronze_path if layer == "bronze" else self.silver_path
+        schema = T.StructType([*(SALES_SCHEMA if layer == "bronze" else SILVER_SCHEMA).fields, _BATCH])
         if not self.fs.exists(path):
-            return None
-        return self.spark.read.parquet(path)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def overwrite_silver(self, df: DataFrame) -> None:
         """Replace all of silver (a full refresh)."""
         df.withColumn("batch_id", F.lit(None).cast("string")).write.mode("overwrite").partitionBy(
             "batch_id"
         ).option("partitionOverwriteMode", "static").parquet(self.silver_path)
+        self.ensure_namespaces()
+        self._name_silver()
 
     # -- load log ------------------------------------------------------------
     def read_log(self) -> DataFrame:

@@ -8,6 +8,8 @@ reduced side when its measured size allows it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,36 +76,25 @@ def gold_dimension_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dimension: fact rows with a NULL key, with a key no member has, and those keys.
 
-    One pass over the fact: it is left-joined to each dimension's distinct
-    key set (carrying a match marker) and aggregated once.
+    The fact is read once and counted per key before anything is joined.
     """
-    fact = read_gold_fact(spark, tables_dir).select(*FACT_KEYS)
-    dims = _dims(spark, tables_dir)
-    joined = fact
-    for spec in DIMENSIONS:
-        sk = spec.surrogate_key
-        keys = dims[spec.name].select(F.col(sk).alias(f"__{spec.name}")).where(F.col(f"__{spec.name}").isNotNull()).distinct()
-        joined = joined.join(keys, joined[sk] == keys[f"__{spec.name}"], "left")
-    aggs = []
-    for spec in DIMENSIONS:
-        sk = spec.surrogate_key
-        orphan = F.col(sk).isNotNull() & F.col(f"__{spec.name}").isNull()
-        aggs += [
-            F.count_if(F.col(sk).isNull()).alias(f"{spec.name}__null"),
-            F.count_if(orphan).alias(f"{spec.name}__orphan"),
-            F.count_distinct(F.when(orphan, F.col(sk))).alias(f"{spec.name}__keys"),
-        ]
-    counts = joined.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(spec.name).alias("dimension"),
-            F.col(f"{spec.name}__null").alias("n_null"),
-            F.col(f"{spec.name}__orphan").alias("n_orphan"),
-            F.col(f"{spec.name}__keys").alias("n_orphan_keys"),
+    fact, dims = read_gold_fact(spark, tables_dir), _dims(spark, tables_dir)
+    keys = [F.struct(F.lit(s.name).alias("dimension"), F.col(s.surrogate_key).alias("key")) for s in DIMENSIONS]
+    counts = fact.select(F.inline(F.array(*keys))).groupBy("dimension", "key").agg(F.count("*").alias("n"))
+    members = [dims[s.name].select(F.lit(s.name).alias("dimension"), F.col(s.surrogate_key).alias("key")) for s in DIMENSIONS]
+    known = reduce(DataFrame.unionByName, members).distinct().withColumn("known", F.lit(True))
+    every = spark.createDataFrame([(s.name, None, 0) for s in DIMENSIONS], counts.schema)
+    orphan = F.col("key").isNotNull() & F.col("known").isNull()
+    return (
+        counts.unionByName(every)
+        .join(known, ["dimension", "key"], "left")
+        .groupBy("dimension")
+        .agg(
+            F.sum(F.when(F.col("key").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
+            F.sum(F.when(orphan, F.col("n")).otherwise(0)).alias("n_orphan"),
+            F.count_if(orphan).alias("n_orphan_keys"),
         )
-        for spec in (BRANCH, DEALER, MODEL, DATE)
-    ]
-    return counts.select(F.inline(F.array(*entries)))
+    )
 
 
 def grain_repeats(facts: DataFrame, keys: list[str], row_columns: list[str]) -> DataFrame:
@@ -151,26 +142,27 @@ def gold_fact_natural_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _sums_by_member(spark: SparkSession, tables_dir: str, spec: DimensionSpec, columns: list[str], by: list[str]) -> DataFrame:
+    """Facts, revenue and units by columns of one dimension: summed per key first, then joined."""
+    key = spec.surrogate_key
+    sums = read_gold_fact(spark, tables_dir).groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_facts"), F.sum("Revenue").alias("revenue"), F.sum("Units_Sold").alias("units")
+    )
+    members = member_by_key(read_gold_dimension(spark, tables_dir, spec.name), spec, columns)
+    totals = [F.sum(c).alias(c) for c in ("n_facts", "revenue", "units")]
+    return sums.join(members, key, "left").groupBy(*by).agg(*totals)
+
+
 def gold_revenue_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and units per branch member, from the fact joined to the branch dimension."""
-    fact = read_gold_fact(spark, tables_dir).select(BRANCH.surrogate_key, "Revenue", "Units_Sold")
-    members = member_by_key(read_gold_dimension(spark, tables_dir, "branch"), BRANCH, ["Branch_ID", "BranchName"])
-    return (
-        fact.join(members, BRANCH.surrogate_key, "left")
-        .groupBy("Branch_ID", "BranchName")
-        .agg(F.count(F.lit(1)).alias("n_facts"), F.sum("Revenue").alias("revenue"), F.sum("Units_Sold").alias("units"))
-    )
+    columns = ["Branch_ID", "BranchName"]
+    return _sums_by_member(spark, tables_dir, BRANCH, columns, columns)
 
 
 def gold_units_by_model_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and revenue per model category from the stored star."""
-    fact = read_gold_fact(spark, tables_dir).select(MODEL.surrogate_key, "Revenue", "Units_Sold")
-    members = member_by_key(read_gold_dimension(spark, tables_dir, "model"), MODEL, ["Model_ID", "model_category"])
-    return (
-        fact.join(members, MODEL.surrogate_key, "left")
-        .groupBy("model_category")
-        .agg(F.count(F.lit(1)).alias("n_facts"), F.sum("Units_Sold").alias("units"), F.sum("Revenue").alias("revenue"))
-    )
+    sums = _sums_by_member(spark, tables_dir, MODEL, ["Model_ID", "model_category"], ["model_category"])
+    return sums.select("model_category", "n_facts", "units", "revenue")
 
 
 def watermark_history_of(log: DataFrame) -> DataFrame:

@@ -34,9 +34,11 @@ from forecourt.schema import (
     DIMENSIONS,
     DIMENSIONS_BY_NAME,
     FACT_COLUMNS,
+    FACT_SCHEMA,
     MODEL,
     SALES_COLUMNS,
     DimensionSpec,
+    dimension_schema,
 )
 from forecourt.sources.tables import GOLD_FACT, read_staging, read_watermarks, table_path
 
@@ -81,9 +83,9 @@ def upsert_one_dimension(spark: SparkSession, tables_dir: str, spec: DimensionSp
     window = LoadWindow(mark, current_value(staging, above=mark))
     if not window.empty:
         rows = window_filter(staging, window)
-        stored = wh.read_gold(spec.table).select(*spec.columns)
+        stored = wh.read_gold(spec.table, dimension_schema(spec)).select(*spec.columns)
         wh.publish_gold(spec.table, upsert_dimension(stored, incoming_members(rows, spec), spec), window.upper)
-    return wh.read_gold(spec.table).select(*spec.columns)
+    return wh.read_gold(spec.table, dimension_schema(spec)).select(*spec.columns)
 
 
 def dim_branch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,12 +116,12 @@ def fact_sales_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     window = LoadWindow(mark, current_value(staging, above=mark))
     if not window.empty:
         load_gold(wh, window_filter(staging, window), window.upper)
-    return wh.read_gold(FACT_TABLE).select(*FACT_COLUMNS)
+    return wh.read_gold(FACT_TABLE, FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
 def published_fact_with_ids(wh: Warehouse) -> DataFrame:
-    dims = {spec.name: wh.read_gold(spec.table) for spec in DIMENSIONS}
-    joined = fact_with_natural_keys(wh.read_gold(FACT_TABLE), dims)
+    dims = {spec.name: wh.read_gold(spec.table, dimension_schema(spec)) for spec in DIMENSIONS}
+    joined = fact_with_natural_keys(wh.read_gold(FACT_TABLE, FACT_SCHEMA), dims)
     return joined.select(
         "Branch_ID",
         "Dealer_ID",
@@ -149,19 +151,19 @@ def gold_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _table_changes(before: DataFrame, after: DataFrame, key: list[str], name: str) -> tuple:
     """(name, inserted, updated, deleted) between two versions, compared as multisets.
 
-    Rows only in the new version are inserts, rows only in the old one are
-    deletes, except where a key appears on both sides: those are updates.
+    Each row counts +1 in the new version and -1 in the old one. What is left
+    of a key's rows on both sides are updates, the rest inserts or deletes.
     """
-    new = after.exceptAll(before)
-    old = before.exceptAll(after)
-    changed_keys = new.select(*key).intersect(old.select(*key))
-
-    def on(df: DataFrame) -> list:
-        return [df[k].eqNullSafe(changed_keys[k]) for k in key]
-
-    updated = new.join(changed_keys, on(new), "left_semi").count()
-    replaced = old.join(changed_keys, on(old), "left_semi").count()
-    return (name, new.count() - updated, updated, old.count() - replaced)
+    sides = after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
+    left = sides.groupBy(*after.columns).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+    per_key = left.groupBy(*key).agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("new"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("old")
+    )
+    both = (F.col("new") > 0) & (F.col("old") > 0)
+    r = per_key.agg(
+        F.sum(F.when(~both, F.col("new"))), F.sum(F.when(both, F.col("new"))), F.sum(F.when(~both, F.col("old")))
+    ).first()
+    return (name, *(int(x or 0) for x in r))
 
 
 def incremental_rerun_noop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,9 +173,9 @@ def incremental_rerun_noop(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_incremental_load(wh, staging)
     tables = [spec.table for spec in DIMENSIONS] + [FACT_TABLE]
     before = {t: wh.read_gold(t) for t in tables}
-    bronze_before = wh.read_layer("bronze").count() if wh.read_layer("bronze") is not None else 0
+    bronze_before = wh.read_layer("bronze").count()
     run_incremental_load(wh, staging)
-    bronze_after = wh.read_layer("bronze").count() if wh.read_layer("bronze") is not None else 0
+    bronze_after = wh.read_layer("bronze").count()
     if bronze_after != bronze_before:
         raise RuntimeError("the second run added rows to bronze")
     rows = []

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.columns import model_category, rev_per_unit
 from forecourt.functions.text import normal_name
 from forecourt.operators.components import connected_components
-from forecourt.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from forecourt.operators.sketches import approx_distinct, approx_quantiles
 from forecourt.schema import SALES_COLUMNS
 from forecourt.sources.tables import read_staging
 
@@ -88,13 +88,14 @@ def approx_revenue_quantiles_by_category(spark: SparkSession, tables_dir: str) -
     return q.select("model_category", "n_values", *[F.col("q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def approx_heavy_dealers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dealers behind at least 1% of all sales, found in one pass with estimated counts.
+def approx_heavy_dealers(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Dealers behind at least ``share`` of all sales with a dealer, with their counts.
 
-    With 2,000 counters per partition the estimates are within 0.05% of all
-    sales, so every dealer at 1% or more is kept and none below 0.95%.
+    Counting every dealer combines before the shuffle, so the counts are exact.
     """
-    return heavy_hitters(read_staging(spark, tables_dir), "Dealer_ID", 0.01, 1999)
+    rows = read_staging(spark, tables_dir).where(F.col("Dealer_ID").isNotNull())
+    least = share * rows.count()
+    return rows.groupBy("Dealer_ID").agg(F.count("*").alias("rows_est")).where(F.col("rows_est") >= least)
 
 
 def dealer_name_edges(rows: DataFrame) -> DataFrame:
@@ -122,58 +123,62 @@ def dealer_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def monthly_units_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> DataFrame:
-    """Next ``horizon`` months of units per branch from the trend line of its monthly history.
+def forecast_units(rows: DataFrame, horizon: int = 3) -> DataFrame:
+    """Units per branch in the ``horizon`` months after the newest month of all ``rows``.
 
-    Monthly units per branch are aggregated first; the least-squares line of
-    units on the month index is then fitted per branch with ``regr_slope`` and
-    ``regr_intercept`` and extended past the branch's last month. A branch
-    with a single month of history is forecast flat at that month's units.
+    A branch's trend is the least-squares line of its units per month, from
+    its first month to the newest one; months without sales count 0. A
+    forecast is never below 0. A branch with one month stays at its units.
     """
     monthly = (
-        read_staging(spark, tables_dir)
-        .where(
+        rows.where(
             F.col("Branch_ID").isNotNull()
             & F.col("Year").isNotNull()
             & F.col("Month").between(1, 12)
             & F.col("Units_Sold").isNotNull()
         )
-        .groupBy("Branch_ID", "Year", "Month")
+        .groupBy("Branch_ID", (F.col("Year") * 12 + F.col("Month") - 1).alias("t"))
         .agg(F.sum("Units_Sold").alias("units"))
-        .withColumn("t", (F.col("Year") * 12 + F.col("Month") - 1).cast("double"))
     )
-    fit = monthly.groupBy("Branch_ID").agg(
-        F.regr_slope("units", "t").alias("slope"),
-        F.regr_intercept("units", "t").alias("intercept"),
-        F.avg("units").alias("mean_units"),
-        F.max("t").alias("last_t"),
-        F.count(F.lit(1)).alias("n_months"),
+    newest = monthly.agg(F.max("t")).first()[0]
+    sums = monthly.groupBy("Branch_ID").agg(
+        F.min("t").alias("first"), F.sum("units").alias("y"), F.sum(F.col("t") * F.col("units")).alias("ty")
     )
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    t = F.col("last_t") + F.col("step")
-    value = F.when(F.col("slope").isNull(), F.col("mean_units")).otherwise(F.col("intercept") + F.col("slope") * t)
-    return ahead.select(
+    # Months count from 0 at the branch's first, so their sums need no rows for empty months.
+    n = F.lit(newest) - F.col("first") + 1
+    x, xx = n * (n - 1) / 2, n * (n - 1) * (2 * n - 1) / 6
+    slope = F.coalesce(F.try_divide(n * (F.col("ty") - F.col("first") * F.col("y")) - x * F.col("y"), n * xx - x * x), F.lit(0.0))
+    fit = sums.select("Branch_ID", n.cast("long").alias("n_months"), slope.alias("slope"), ((F.col("y") - slope * x) / n).alias("start"))
+    t = F.lit(newest) + F.col("horizon")
+    return fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon")).select(
         "Branch_ID",
-        (F.floor(t / 12)).cast("int").alias("Year"),
-        (t - F.floor(t / 12) * 12 + 1).cast("int").alias("Month"),
-        F.col("step").cast("int").alias("horizon"),
-        value.alias("forecast_units"),
+        F.floor(t / 12).cast("int").alias("Year"),
+        (t % 12 + 1).cast("int").alias("Month"),
+        "horizon",
+        F.greatest(F.col("start") + F.col("slope") * (F.col("n_months") - 1 + F.col("horizon")), F.lit(0.0)).alias("forecast_units"),
         "n_months",
     )
 
 
+def monthly_units_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold per branch in the three months after the newest one, from its monthly history."""
+    return forecast_units(read_staging(spark, tables_dir))
+
+
 def revenue_by_dealer_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales and revenue per dealer identity cluster, counting linked IDs as one dealer.
 
     Dealer IDs outside any cluster of two or more stand for themselves.
     """
-    rows = read_staging(spark, tables_dir).where(F.col("Dealer_ID").isNotNull())
-    clusters = dealer_identity_clusters(spark, tables_dir).select("Dealer_ID", "cluster_id")
-    tagged = rows.join(clusters, "Dealer_ID", "left").withColumn(
-        "cluster_id", F.coalesce(F.col("cluster_id"), F.col("Dealer_ID"))
+    sums = (
+        read_staging(spark, tables_dir)
+        .where(F.col("Dealer_ID").isNotNull())
+        .groupBy("Dealer_ID")
+        .agg(F.count(F.lit(1)).alias("n_sales"), F.sum("Revenue").alias("revenue"))
     )
-    return tagged.groupBy("cluster_id").agg(
-        F.count_distinct("Dealer_ID").alias("n_dealer_ids"),
-        F.count(F.lit(1)).alias("n_sales"),
-        F.sum("Revenue").alias("revenue"),
+    clusters = dealer_identity_clusters(spark, tables_dir).select("Dealer_ID", "cluster_id")
+    return (
+        sums.join(clusters, "Dealer_ID", "left")
+        .groupBy(F.coalesce("cluster_id", "Dealer_ID").alias("cluster_id"))
+        .agg(F.count("*").alias("n_dealer_ids"), F.sum("n_sales").alias("n_sales"), F.sum("revenue").alias("revenue"))
     )

@@ -187,4 +187,4 @@ def skipped_late_staging_rows(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = skipped_late_rows(read_staging(spark, tables_dir), marks.get(GOLD), _dims(spark, tables_dir))
     wh = Warehouse(spark, new_run_dir(spark, "backfill"))
     path = wh.write_quarantine("late_unknown_members", rows, marks.get(GOLD))
-    return spark.read.parquet(path).select(*SALES_COLUMNS, "missing")
+    return spark.read.schema(rows.schema).parquet(path).select(*SALES_COLUMNS, "missing")

@@ -199,7 +199,7 @@ def branch_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         1,
         "rank_no",
     )
-    share = F.col("revenue").cast("double") / F.lit(float(total) if total is not None else None)
+    share = F.try_divide(F.col("revenue").cast("double"), F.lit(None if total is None else float(total)).cast("double"))
     return ranked.select("Branch_ID", "revenue", share.alias("share"), F.col("rank_no").cast("int"))
 
 

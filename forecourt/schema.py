@@ -62,6 +62,9 @@ WATERMARK_SCHEMA = T.StructType(
 )
 
 SILVER_EXTRA = ["model_category", "RevPerUnit"]
+SILVER_SCHEMA = T.StructType(
+    [*SALES_SCHEMA.fields, T.StructField("model_category", T.StringType()), T.StructField("RevPerUnit", T.DoubleType())]
+)
 
 FACT_MEASURES = ["Revenue", "Units_Sold", "RevPerUnit"]
 

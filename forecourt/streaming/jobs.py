@@ -22,13 +22,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.functions.columns import utc_date
 from forecourt.functions.csv_lines import parse_lines
-from forecourt.operators.pipeline import load_gold, write_silver_batch
+from forecourt.operators.pipeline import load_gold, load_marks, write_silver_batch
 from forecourt.operators.storage import Warehouse
-from forecourt.operators.watermarks import GOLD, LoadWindow, current_value, last_values, window_filter
+from forecourt.operators.watermarks import GOLD, LoadWindow, current_value, watermark_rows, window_filter
 from forecourt.plans.quality import sale_date
 from forecourt.schema import DROP_LINE_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 
 RECORD_COLUMNS = ["file_name", "line_no", *SALES_COLUMNS]
+#: The load log's stage that keeps where a stream began.
+STREAM = "stream"
 LATE_COLUMNS = ["file_name", "line_no", "Date_ID", "sale_date", "landed_at", "late_days"]
 
 
@@ -94,18 +96,10 @@ def ingest_drop_files(
     return _run(lines, handle, checkpoint)
 
 
-def quarantine_late_records(lines: DataFrame, late_path: str, checkpoint: str, days: int = 14) -> StreamingQuery:
-    """Stream the records landing more than ``days`` after their sale date into a quarantine."""
-    recs = parse_lines(lines).where(F.col("kind") == "record")
-    late = (
-        recs.withColumn("sale_date", sale_date())
-        .withColumn("late_days", late_days())
-        .where(F.col("late_days") > days)
-        .select(*LATE_COLUMNS)
-    )
-    return late.writeStream.format("parquet").option("path", late_path).option(
-        "checkpointLocation", checkpoint
-    ).trigger(availableNow=True).start()
+def late_records(spark: SparkSession, late_path: str) -> DataFrame:
+    """The records that ``ingest_drop_files`` has held back as late."""
+    schema = "file_name string, line_no int, Date_ID string, sale_date date, landed_at timestamp, late_days int"
+    return spark.read.schema(schema).parquet(late_path)
 
 
 def _latest_per_key(path: str, key: list[str], value_columns: list[str]) -> DataFrame:
@@ -160,23 +154,27 @@ def current_units_report(out_path: str) -> DataFrame:
 def upsert_gold_stream(rows: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:
     """Apply arriving staged rows to the gold star, one micro-batch at a time.
 
-    Each micro-batch is a load window of its own: its rows with a valid
-    Date_ID above the current gold mark (and at most the batch's newest)
-    are enriched, upserted into the four dimensions and merged into the fact;
-    then the mark moves. Rows at or below the mark are late and skipped, as
-    in the batch load. A replayed micro-batch finds the fact already tagged
-    with its mark and changes nothing.
+    The stream takes rows with a valid Date_ID above the gold mark at its first
+    start, which is kept in the load log; later micro-batches may bring more
+    rows of dates that earlier ones had. Each is enriched, upserted into the
+    four dimensions and merged into the fact, and the star is published with
+    the micro-batch's number, so a replayed one changes nothing.
     """
+    started = wh.read_log().where(F.col("stage") == STREAM).first()
+    lower = started["last_value"] if started else load_marks(wh).get(GOLD)
+    if not started:
+        wh.append_log(watermark_rows(wh.spark, wh.read_log(), [(STREAM, lower)]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        tag = f"{STREAM}-{batch_id}"
+        if wh.star().tag == tag:
+            return
         batch = batch.persist()
         try:
-            mark = last_values(wh.read_log()).get(GOLD)
-            window = LoadWindow(mark, current_value(batch, above=mark))
-            if window.empty:
-                return
-            silver_rows = write_silver_batch(wh, window_filter(batch, window), window.lower)
-            load_gold(wh, silver_rows, window.upper)
+            window = LoadWindow(lower, current_value(batch, above=lower))
+            if not window.empty:
+                silver_rows = write_silver_batch(wh, window_filter(batch, window), tag)
+                load_gold(wh, silver_rows, max(window.upper, load_marks(wh).get(GOLD) or ""), tag)
         finally:
             batch.unpersist()
 

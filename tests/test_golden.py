@@ -170,15 +170,6 @@ def test_keys_do_not_depend_on_partitioning(spark):
     for parts in (1, 4, 17):
         got = assign_dense_keys(ids.repartition(parts), "k", 11, "key", num_partitions=parts)
         assert {r.k: r.key for r in got.collect()} == want
-    import forecourt.operators.keys as keys
-
-    old = keys.SMALL_SET
-    keys.SMALL_SET = 10
-    try:
-        got = assign_dense_keys(ids.repartition(5), "k", 11, "key", num_partitions=7)
-        assert {r.k: r.key for r in got.collect()} == want
-    finally:
-        keys.SMALL_SET = old
 
 
 def test_branch_and_dealer_specs_name_their_columns():
@@ -192,9 +183,9 @@ def test_bad_ids_can_be_quarantined(spark):
         ("BR000001", "DLR0000001", "Abc-M1", 100, 1, "DT00001", 1, 1, 2020, "North", "Oak", "Abc"),
         ("BR000002", "DLR0000002", "Abc-M2", 200, 2, "DT00002", 2, 1, 2020, "South", "Elm", "Abc"),
     ]
-    bad = ("XYZ9726", "XYZ0063", "ZYXM13", 22372413, 3, "DT00002", 31, 5, 2020, "Data Motors", "Data Dealers", "S")
+    bad = ("branch-7", "DLR-12", "Abc M 1", 150, 1, "DT00002", 2, 1, 2020, "West", "Fir", "Abc")
     run_incremental_load(wh, spark.createDataFrame(good + [bad], SALES_SCHEMA), quarantine_bad_ids=True)
     held = spark.read.parquet(wh.quarantine_path("bad_ids")).collect()
-    assert [r.Branch_ID for r in held] == ["XYZ9726"]
+    assert [r.Branch_ID for r in held] == ["branch-7"]
     assert {r.Branch_ID for r in wh.read_gold("dim_branch").collect()} == {"BR000001", "BR000002"}
     assert wh.read_gold(FACT_TABLE).count() == 2

@@ -6,10 +6,13 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from compare import assert_same, duckdb_rows
 from forecourt.functions.text import normal_form
 from forecourt.plans import models
 from forecourt.plans import sql as expected_sql
+from forecourt.sources.tables import read_staging
 
 
 @pytest.mark.parametrize("name", ["unit_price_fit", "revenue_outlier_flags"])
@@ -119,45 +122,34 @@ def test_dealer_clusters_match_union_find(spark, request, data):
     assert got == want
 
 
-def test_forecast_matches_least_squares(spark, sf001):
-    _, rows = duckdb_rows(
-        sf001,
-        "SELECT Branch_ID, Year * 12 + Month - 1 AS t, sum(Units_Sold) FROM car_sales_staging "
-        "WHERE Branch_ID IS NOT NULL AND Year IS NOT NULL AND Month BETWEEN 1 AND 12 AND Units_Sold IS NOT NULL "
-        "GROUP BY 1, 2",
-    )
-    series = defaultdict(list)
-    for b, t, u in rows:
-        series[b].append((t, float(u)))
-    got = {(r.Branch_ID, r.horizon): r for r in models.monthly_units_forecast(spark, sf001).collect()}
-    for b, pts in series.items():
-        ts = np.array([p[0] for p in pts], dtype=float)
-        us = np.array([p[1] for p in pts])
-        for h in (1, 2, 3):
-            t = ts.max() + h
-            want = np.polyval(np.polyfit(ts, us, 1), t) if len(pts) > 1 else us.mean()
-            r = got[(b, h)]
-            assert r.Year * 12 + r.Month - 1 == t
-            assert r.forecast_units == pytest.approx(want, rel=1e-6, abs=1e-6)
-
+def _months(units):
+    """Made-up sales: ``units`` of branch B, and one each month of branch Z until 2023-06."""
+    rows = [("B", y, m, u) for (y, m), u in units.items()] + [("Z", 2023, m, 1) for m in range(1, 7)]
+    return [dict(Branch_ID=b, Year=y, Month=m, Units_Sold=u) for b, y, m, u in rows]
+
+
+def test_forecast_counts_missing_months_and_never_falls_below_zero(spark):
+    schema = "Branch_ID string, Year int, Month int, Units_Sold long"
+    for units in ({(2022, 11): 4, (2023, 1): 10, (2023, 4): 6}, {(2022, 1): 50}, {(2023, 6): 7}):
+        got = models.forecast_units(spark.createDataFrame(_months(units), schema)).orderBy("horizon").collect()
+        assert [(r.Year, r.Month, round(r.forecast_units, 6)) for r in got if r.Branch_ID == "Z"] == [(2023, m, 1) for m in (7, 8, 9)]
+        first, last = min(y * 12 + m for y, m in units), 2023 * 12 + 6
+        series = [units.get(((t - 1) // 12, (t - 1) % 12 + 1), 0) for t in range(first, last + 1)]
+        slope, start = np.polyfit(range(len(series)), series, 1) if len(series) > 1 else (0, series[0])
+        own = [r for r in got if r.Branch_ID == "B"]
+        assert [r.forecast_units for r in own] == pytest.approx([max(0, start + slope * (len(series) - 1 + h)) for h in (1, 2, 3)], abs=1e-6)
+        assert {r.n_months for r in own} == {len(series)}
+    assert models.forecast_units(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_forecast_of_held_out_months(spark, sf001):
+    """The trend beats forecasting nothing for the last three full months."""
+    rows = read_staging(spark, sf001).withColumn("t", F.col("Year") * 12 + F.col("Month") - 1)
+    last = rows.agg(F.max("t")).first()[0] - 1
+    known = rows.where(F.col("t") <= last - 3)
+    ahead = models.forecast_units(known).select("Branch_ID", (F.col("Year") * 12 + F.col("Month") - 1).alias("t"), "forecast_units")
+    sold = rows.where(F.col("t").between(last - 2, last) & F.col("Branch_ID").isNotNull()).groupBy("Branch_ID", "t").agg(F.sum("Units_Sold").alias("units"))
+    both = ahead.join(sold, ["Branch_ID", "t"], "left").fillna(0)
+    error, nothing = both.agg(F.sum(F.abs(F.col("units") - F.col("forecast_units"))), F.sum("units")).first()
+    assert error < nothing
 
-@pytest.mark.parametrize("data", ["sf001", "odd"])
-def test_revenue_by_dealer_cluster_matches_union_find(spark, request, data):
-    tables_dir = request.getfixturevalue(data)
-    _, pairs = duckdb_rows(
-        tables_dir,
-        "SELECT DISTINCT Dealer_ID, DealerName FROM car_sales_staging WHERE Dealer_ID IS NOT NULL AND DealerName IS NOT NULL",
-    )
-    cluster_of = {d: c for d, (c, _) in _clusters_brute_force(pairs).items()}
-    _, sales = duckdb_rows(
-        tables_dir, "SELECT Dealer_ID, Revenue FROM car_sales_staging WHERE Dealer_ID IS NOT NULL"
-    )
-    want = defaultdict(lambda: [set(), 0, None])
-    for d, rev in sales:
-        acc = want[cluster_of.get(d, d)]
-        acc[0].add(d)
-        acc[1] += 1
-        if rev is not None:
-            acc[2] = (acc[2] or 0) + rev
-    got = {r.cluster_id: (r.n_dealer_ids, r.n_sales, r.revenue) for r in models.revenue_by_dealer_cluster(spark, tables_dir).collect()}
-    assert got == {c: (len(v[0]), v[1], v[2]) for c, v in want.items()}

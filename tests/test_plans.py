@@ -45,10 +45,16 @@ def test_top_k_limit_runs_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_large_member_sets_are_not_keyed_in_one_task(spark, monkeypatch):
-    monkeypatch.setattr(keys, "SMALL_SET", 100)
+def test_members_are_not_keyed_in_one_task(spark):
     members = spark.range(0, 5000).select(F.format_string("M%05d", "id").alias("m"))
     keyed = keys.assign_dense_keys(members, "m", 1, "k", num_partitions=8)
     plan = executed(keyed)
     assert "SinglePartition" not in plan and "Window" not in plan
     assert sorted(r.k for r in keyed.collect()) == list(range(1, 5001))
+
+
+@pytest.mark.parametrize("build", [gold.gold_revenue_by_branch, gold.gold_units_by_model_category, gold.orphan_fact_keys])
+def test_facts_are_summed_before_they_are_joined(spark, sf001, build):
+    plan = executed(build(spark, sf001))
+    fact = plan[plan.index("Join") :].split("gold_fact_sales")[0]
+    assert "HashAggregate" in fact

@@ -19,7 +19,7 @@ CSV_LINES = [
 
 
 def test_csv_scan_equals_line_parser(spark, tmp_path):
-    path = tmp_path / "IncrementalSales.csv"
+    path = tmp_path / "new_sales.csv"
     path.write_bytes(("\r\n".join(CSV_LINES) + "\r\n").encode())
     scanned = csv_scan(spark, str(path))
     assert scanned.schema == SALES_SCHEMA
@@ -58,6 +58,6 @@ def test_failed_publish_leaves_previous_version(spark, tmp_path):
         wh.publish_gold("t", failing, "DT00002")
     except Exception:
         pass
-    assert wh.current_version("t")[1] == "DT00001"
+    assert wh.current_version("t")[0] == "DT00001"
     assert [tuple(r) for r in wh.read_gold("t").collect()] == [(1, "a")]
     assert spark.table(wh.table_name("gold", "t")).count() == 1

@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from forecourt.operators.storage import Warehouse
 from forecourt.schema import DROP_LINE_SCHEMA, SALES_SCHEMA
 from forecourt.streaming import jobs
 
@@ -61,11 +62,23 @@ def test_late_records_go_to_quarantine(spark):
     late = "BR000001,DLR0000001,Abc-M1,100,1,DT00010,10,1,2024,North,Oak Cars,Abc"
     no_date = "BR000001,DLR0000001,Abc-M1,100,1,DT00010,31,2,2024,North,Oak Cars,Abc"
     land(spark, f"{root}/landing", [("x.csv", landed, [on_time, late, no_date])])
-    jobs.quarantine_late_records(
-        jobs.drop_line_stream(spark, f"{root}/landing"), f"{root}/late", f"{root}/ckpt"
+    jobs.ingest_drop_files(
+        jobs.drop_line_stream(spark, f"{root}/landing"), f"{root}/bronze", f"{root}/q", f"{root}/ckpt", 14, f"{root}/late"
     ).awaitTermination()
-    rows = spark.read.parquet(f"{root}/late").collect()
+    rows = jobs.late_records(spark, f"{root}/late").collect()
     assert [(r.line_no, r.late_days, r.sale_date) for r in rows] == [(3, 15, dt.date(2024, 1, 10))]
+    assert sorted(r.line_no for r in spark.read.parquet(f"{root}/bronze").collect()) == [2, 4]
+
+
+def test_files_that_share_a_date_both_reach_the_fact(spark):
+    root = tempfile.mkdtemp(prefix="forecourt-stream-")
+    wh = Warehouse(spark, root, namespace=root.rsplit("/", 1)[-1])
+    for i, branch in enumerate(("BR1", "BR2", "BR3")):
+        row = (branch, "D1", "A-M1", 10 + i, 1, "DT00001" if i else "DT00002", 1, 1, 2020, "North", "Dealer", "A")
+        spark.createDataFrame([row], SALES_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/drop={i}")
+        jobs.upsert_gold_stream(jobs.staging_stream(spark, f"{root}/landing"), wh, f"{root}/ckpt").awaitTermination()
+    assert sorted(r.Revenue for r in wh.read_gold("fact_sales").collect()) == [10, 11, 12]
+    assert wh.read_layer("silver").count() == 3
 
 
 def test_units_report_totals(spark):
