@@ -27,7 +27,7 @@ from forecourt.sources.tables import read_table
 #: The word pattern of byte-level BPE.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 #: Distinct words a task remembers before it starts a new table.
-_TABLE = 1_000_000
+_TABLE = 250_000
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -82,7 +82,7 @@ def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _Encoder(vocabulary)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 1 << 20):
             ids = encoder.ids([t or "" for t in batch.column("text").to_pylist()])
             counts = pa.array([len(i) // 4 for i in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
@@ -99,7 +99,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
         as_byte = _byte_characters()
         piece = {i: bytes(as_byte[c] for c in token) for token, i in content["model"]["vocab"].items() if set(token) <= as_byte.keys()}
         piece |= {t["id"]: t["content"].encode() for t in content.get("added_tokens", [])}
-        for batch in pieces(batches, "ids"):
+        for batch in pieces(batches, "ids", 1 << 20):
             texts = [
                 b"".join(map(piece.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist())).decode("utf-8", "replace") if ids.is_valid else None
                 for ids in batch.column("ids")
