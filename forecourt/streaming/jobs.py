@@ -99,7 +99,7 @@ def ingest_drop_files(
 def late_records(spark: SparkSession, late_path: str) -> DataFrame:
     """The records that ``ingest_drop_files`` has held back as late."""
     schema = "file_name string, line_no int, Date_ID string, sale_date date, landed_at timestamp, late_days int"
-    return spark.read.schema(schema).parquet(late_path)
+    return spark.read.schema(schema).parquet(late_path).select(*LATE_COLUMNS)
 
 
 def _latest_per_key(path: str, key: list[str], value_columns: list[str]) -> DataFrame:
