@@ -1,8 +1,8 @@
 """Recognise documents that are a known licence, whatever their spelling.
 
 Entire texts are brought to a canonical form (lower case, no copyright
-lines, one spelling of words that differ between copies, no punctuation or
-layout) and their digests are joined with those of known licences.
+lines, title or item numbers, one spelling of words that differ between
+copies, no punctuation or layout) and their digests are joined with those of known licences.
 """
 
 from __future__ import annotations
@@ -14,31 +14,41 @@ from pyspark.sql import functions as F
 
 from forecourt.sources.tables import read_table
 
-#: Lines that name the holder, which differ in every copy.
-_COPYRIGHT = r"(?m)^[^a-z0-9\n]*(copyright|\(c\)|©)[^\n]*$|all rights reserved"
-#: Spellings that don't change a licence's meaning, and the one kept.
+#: A heading such as "The MIT License (MIT)", which many copies leave out.
+_TITLE = r"\A\s*[^\n]{0,60}\blicen[cs]e[^a-z0-9\n]*(\([^)\n]*\)[^a-z0-9\n]*)?\n"
+#: Lines that name the holder, which differ in every copy. Where a line is wrapped before
+#: "copyright notice", "copyright holders" and the like, it belongs to the licence.
+_COPYRIGHT = (
+    r"(?m)^[^a-z0-9\n]*(copyright(?!\s+(notice|holder|owner|licen[cs]e|law|statement|interest|and|or|in|to)s?\b)"
+    r"|\(c\)\s*(copyright|[\d<\[])|©)[^\n]*$|all\s+rights\s+reserved"
+)
+#: Numbers of list items at the start of a line; some copies have bullets instead.
+_ITEM = r"(?m)^\s*(\d{1,2}[.)]|\(?[a-z]\))\s"
+#: Spellings that don't change a licence's meaning, without punctuation, and the one kept.
 SPELLINGS = {
     "acknowledgement": "acknowledgment",
     "copyright owner": "copyright holder",
     "favour": "favor",
-    "http:": "https:",
+    "http ": "https ",
     "licence": "license",
     "merchantibility": "merchantability",
-    "non-commercial": "noncommercial",
-    "non-infringement": "noninfringement",
+    "non commercial": "noncommercial",
+    "non infringement": "noninfringement",
     "organisation": "organization",
     "recognise": "recognize",
-    "sub-license": "sublicense",
+    "sub license": "sublicense",
     "wilful": "willful",
 }
 
 
 def canonical(text: Column) -> Column:
     """The text with everything that may differ between copies of a licence made equal."""
-    plain = F.regexp_replace(F.lower(text), _COPYRIGHT, " ")
+    plain = F.lower(text)
+    for pattern in (_TITLE, _COPYRIGHT, _ITEM, r"[^\p{L}\p{N}]+"):
+        plain = F.regexp_replace(plain, pattern, " ")
     for spelling, kept in SPELLINGS.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(kept))
-    return F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(plain)
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -53,9 +63,9 @@ def scan(documents: DataFrame, known: DataFrame) -> DataFrame:
     ``known`` has ``license_id`` and ``text``; of several with one digest the
     first name counts. Null and wordless texts are no licence.
     """
-    digest = F.sha2(canonical(F.col("text").cast("string")), 256).alias("digest")
-    wordy = F.col("text").rlike(r"[\p{L}\p{N}]")
-    names = known.where(wordy).select("license_id", digest).groupBy("digest").agg(F.min("license_id").alias("license_id"))
+    plain = canonical(F.col("text").cast("string"))
+    digest = F.sha2(plain, 256).alias("digest")
+    names = known.where(plain != "").select("license_id", digest).groupBy("digest").agg(F.min("license_id").alias("license_id"))
     return documents.select("doc_id", digest).join(names, "digest", "left").select("doc_id", "digest", "license_id")
 
 

@@ -1,3 +1,5 @@
+from textwrap import fill
+
 from forecourt.llm.licenses import known_licenses, scan
 
 
@@ -11,6 +13,10 @@ def test_copies_match_whatever_their_spelling(spark, table, invented):
         4: (mit + " And one more condition.", None),
         5: (known["BSD-3-Clause"].replace("copyright holder ", "copyright owner "), "BSD-3-Clause"),
     } | {10 + i: (t, None) for i, t in enumerate(invented(5))}
+    for width in range(40, 90):  # some lines begin with "copyright notice" or "copyright holders"
+        for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause"):
+            title, *paragraphs = known[name].replace("1. ", "* ").replace("2. ", "* ").split("\n\n")
+            texts[len(texts) + 100] = "\n\n".join(fill(p, width) for p in paragraphs), name
     rows = scan(table([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string"), known_licenses(spark)).collect()
     assert {r.doc_id: r.license_id for r in rows} == {i: name for i, (_, name) in texts.items()}
 
