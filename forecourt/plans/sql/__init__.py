@@ -2,7 +2,8 @@
 
 Each ``<query>.sql`` file states one job's result over the input tables
 registered as views under their own names. It is written for a single-node SQL
-engine and serves to check the Spark plans; the jobs never run it.
+engine and serves to check the Spark plans; the jobs never run it. Steps that
+several files need are in ``shared/``, and stand in them as ``{<name>}``.
 """
 
 from __future__ import annotations
@@ -16,5 +17,8 @@ def names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def load(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+def load(name: str, folder: Path = _HERE) -> str:
+    text = (folder / f"{name}.sql").read_text()
+    for part in (_HERE / "shared").glob("*.sql"):
+        text = text.replace(f"{{{part.stem}}}", part.read_text().strip())
+    return text

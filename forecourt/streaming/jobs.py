@@ -8,8 +8,8 @@ dynamic partition overwrite keyed by the batch id, so a batch replayed after
 a failure replaces its own output instead of duplicating it.
 
 Stateful jobs (record dedup, the units report) keep their per-key state in
-Spark's checkpointed state store and emit changed keys in update mode; the
-current result is the latest emitted row per key.
+Spark's checkpointed state store. The dedup passes each record on once; the
+units report emits changed keys, and the latest row per key is current.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from forecourt.functions.columns import utc_date
 from forecourt.functions.csv_lines import parse_lines
@@ -102,39 +103,40 @@ def late_records(spark: SparkSession, late_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(late_path).select(*LATE_COLUMNS)
 
 
-def _latest_per_key(path: str, key: list[str], value_columns: list[str]) -> DataFrame:
-    """The last emitted row per key from an update-mode output folder."""
-    df = SparkSession.getActiveSession().read.parquet(path)
-    latest = df.groupBy(*key).agg(F.max_by(F.struct(*value_columns), F.col("batch_id")).alias("__v"))
-    return latest.select(*key, *[F.col("__v")[c].alias(c) for c in value_columns])
-
-
 def dedup_records(lines: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Keep each distinct record once, with its first occurrence and how often it was seen.
+    """Pass each distinct record on once, when it is first seen, and count its repeats.
 
     Records are equal when all 12 sales fields are equal (NULL equal to NULL);
-    the first occurrence is the least (landed_at, file_name, line_no).
+    the first occurrence is the least (landed_at, file_name, line_no) of the
+    micro-batch that brings it. ``records`` under ``out_path`` never holds a
+    record twice; ``repeats`` has the new count of records that came again.
     """
-    recs = parse_lines(lines).where(F.col("kind") == "record")
+    # The time is that of the micro-batch, also when it is replayed.
+    recs = parse_lines(lines).where(F.col("kind") == "record").withColumn("seen_at", F.current_timestamp())
     agg = recs.groupBy(*SALES_COLUMNS).agg(
         F.min(F.struct("landed_at", "file_name", "line_no")).alias("first"),
         F.count(F.lit(1)).alias("n_seen"),
+        (F.min("seen_at") == F.max("seen_at")).alias("is_new"),
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_partition(batch, out_path, batch_id)
+        batch = batch.persist()
+        try:
+            new = batch.where("is_new").select("first.file_name", "first.line_no", *SALES_COLUMNS, "n_seen")
+            _write_partition(new, f"{out_path}/records", batch_id)
+            _write_partition(batch.where("NOT is_new").select(*SALES_COLUMNS, "n_seen"), f"{out_path}/repeats", batch_id)
+        finally:
+            batch.unpersist()
 
     return _run(agg, handle, checkpoint, mode="update")
 
 
-def deduplicated_records(out_path: str) -> DataFrame:
-    latest = _latest_per_key(out_path, SALES_COLUMNS, ["first", "n_seen"])
-    return latest.select(
-        F.col("first.file_name").alias("file_name"),
-        F.col("first.line_no").alias("line_no"),
-        *SALES_COLUMNS,
-        "n_seen",
-    )
+def deduplicated_records(spark: SparkSession, out_path: str) -> DataFrame:
+    """What ``dedup_records`` has passed on, with how often each record was seen until now."""
+    schema = StructType([*DROP_LINE_SCHEMA[:2], *SALES_SCHEMA, StructField("n_seen", LongType())])
+    both = [spark.read.schema(schema).parquet(f"{out_path}/{part}").select(*schema.names) for part in ("records", "repeats")]
+    found = both[0].unionByName(both[1]).groupBy(*SALES_COLUMNS).agg(*[F.max(c).alias(c) for c in ("file_name", "line_no", "n_seen")])
+    return found.select(*RECORD_COLUMNS, "n_seen")
 
 
 def units_report(rows: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
@@ -147,8 +149,10 @@ def units_report(rows: DataFrame, out_path: str, checkpoint: str) -> StreamingQu
     return _run(agg, handle, checkpoint, mode="update")
 
 
-def current_units_report(out_path: str) -> DataFrame:
-    return _latest_per_key(out_path, ["Year", "BranchName"], ["Total_Units_Sold"])
+def current_units_report(spark: SparkSession, out_path: str) -> DataFrame:
+    """The last emitted total of each (Year, BranchName)."""
+    rows = spark.read.parquet(out_path)
+    return rows.groupBy("Year", "BranchName").agg(F.max_by("Total_Units_Sold", "batch_id").alias("Total_Units_Sold"))
 
 
 def upsert_gold_stream(rows: DataFrame, wh: Warehouse, checkpoint: str) -> StreamingQuery:

@@ -50,9 +50,16 @@ def test_dedup_keeps_first_occurrence_and_counts(spark):
     root = tempfile.mkdtemp(prefix="forecourt-stream-")
     t1, t2 = dt.datetime(2024, 1, 20), dt.datetime(2024, 1, 21)
     land(spark, f"{root}/landing", [("orig.csv", t1, [A, A, B]), ("orig_resent.csv", t2, [A, B])])
-    jobs.dedup_records(jobs.drop_line_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ckpt").awaitTermination()
-    got = {(r.file_name, r.line_no, r.Branch_ID, r.n_seen) for r in jobs.deduplicated_records(f"{root}/out").collect()}
-    assert got == {("orig.csv", 2, "BR000001", 3), ("orig.csv", 4, "BR000002", 2)}
+
+    def result():
+        jobs.dedup_records(jobs.drop_line_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ckpt").awaitTermination()
+        passed_on = spark.read.parquet(f"{root}/out/records").collect()
+        assert len({r.Branch_ID for r in passed_on}) == len(passed_on)  # each record once
+        return {(r.file_name, r.line_no, r.Branch_ID, r.n_seen) for r in jobs.deduplicated_records(spark, f"{root}/out").collect()}
+
+    assert result() == {("orig.csv", 2, "BR000001", 3), ("orig.csv", 4, "BR000002", 2)}
+    land(spark, f"{root}/landing", [("more.csv", t2, [B, A.replace("BR000001", "BR000009")])], first=900)
+    assert result() == {("orig.csv", 2, "BR000001", 3), ("orig.csv", 4, "BR000002", 3), ("more.csv", 3, "BR000009", 1)}
 
 
 def test_late_records_go_to_quarantine(spark):
@@ -89,7 +96,7 @@ def test_units_report_totals(spark):
     for i, rows in enumerate((rows1, rows2)):
         spark.createDataFrame(rows, SALES_SCHEMA).coalesce(1).write.parquet(f"{root}/landing/drop={i}")
     jobs.units_report(jobs.staging_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/ckpt").awaitTermination()
-    got = {(r.Year, r.BranchName): r.Total_Units_Sold for r in jobs.current_units_report(f"{root}/out").collect()}
+    got = {(r.Year, r.BranchName): r.Total_Units_Sold for r in jobs.current_units_report(spark, f"{root}/out").collect()}
     assert got == {(2020, "North"): 2, (2021, "North"): 2, (2020, None): 2}
 
 
