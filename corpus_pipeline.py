@@ -28,14 +28,24 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
+    """Keep the first document of each near-duplicate group, and one of equal rows.
+
+    Documents without a ``doc_id`` can't be told apart and stay.
+    """
     groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    first = (
+        groups.where(F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id")))
+        .groupBy(F.col("doc_id").alias("first_id"))
+        .agg((F.count("*") > 1).alias("repeated"))
+    )
+    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["first_id"]))
+    # Only rows whose id comes again are compared in full.
+    once = kept.where(~first["repeated"]).select(docs["*"])
+    return once.unionByName(kept.where(first["repeated"]).select(docs["*"]).distinct())
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that share no passage with the benchmark."""
+    """Keep documents that share no passage with the benchmark, and those without a ``doc_id``."""
     hits = decontamination.benchmark_hits(docs, read_table(spark, tables_dir, "benchmark"))
     return docs.join(hits.where(F.col("n_hit") > 0), "doc_id", "left_anti").select(docs.columns)
 

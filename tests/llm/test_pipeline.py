@@ -1,6 +1,7 @@
 import numpy as np
 
 import corpus_pipeline
+from forecourt.llm import simhash
 from forecourt.sources.tables import read_table
 
 
@@ -20,3 +21,16 @@ def test_stages_keep_clean_documents(spark, sf0001, odd):
 
 def test_run(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 100
+
+
+def test_one_document_of_each_group_stays(spark, invented):
+    texts = [t for t in invented(8) if t and len(t) > 60]
+    rows = [(i, t) for i, t in enumerate(texts[:5])]
+    again = [(7, texts[0]), (1, texts[1]), (1, texts[1]), (None, "no id"), (8, None), (9, "")]
+    docs = spark.createDataFrame([(*r, "extra") for r in rows + again], "doc_id long, text string, repeated string")
+    groups = {}
+    for r in simhash.near_duplicates(docs.where("doc_id IS NOT NULL")).collect():
+        groups.setdefault(r.component_id, set()).add(r.doc_id)
+    kept = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert 7 not in kept and 9 not in kept and None in kept
+    assert sorted(i for i in kept if i is not None) == sorted(groups)
