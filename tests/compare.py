@@ -18,6 +18,11 @@ TABLES = [
     "gold_dim_model",
     "gold_dim_date",
     "gold_fact_sales",
+    "gold_prev_dim_branch",
+    "gold_prev_dim_dealer",
+    "gold_prev_dim_model",
+    "gold_prev_dim_date",
+    "gold_prev_fact_sales",
 ]
 
 
