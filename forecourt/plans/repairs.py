@@ -75,7 +75,7 @@ def repair_star(wh: Warehouse) -> DataFrame:
         facts = facts.join(gone, key, "left").withColumn(key, F.when(F.col("gone"), F.col("new_key")).otherwise(F.col(key))).select(*FACT_COLUMNS)
     if not report.where("n_facts > 0").isEmpty():
         tables[FACT_TABLE] = wh.write_part(FACT_TABLE, facts, DATE.surrogate_key)
-    wh.publish(tables, wh.star().mark)
+    wh.publish(tables, wh.star().mark, wh.star().tag)
     return report
 
 
@@ -105,7 +105,7 @@ def backfill_late_sales(wh: Warehouse, staging: DataFrame) -> None:
     facts = batch_facts(late, {s.name: wh.read_parts(*tables[s.table]) for s in DIMENSIONS})
     schema, parts = wh.star().tables.get(FACT_TABLE, (FACT_SCHEMA.json(), ()))
     tables[FACT_TABLE] = schema, (*parts, *wh.write_part(FACT_TABLE, facts.select(*FACT_COLUMNS), DATE.surrogate_key)[1])
-    wh.publish(tables, wh.star().mark)
+    wh.publish(tables, wh.star().mark, wh.star().tag)
 
 
 def late_sales_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
