@@ -74,16 +74,29 @@ def _valid(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _without_spare_copies(ids: np.ndarray, vectors: np.ndarray, keep: int) -> np.ndarray:
-    """Rows but for those of equal vectors beyond the ``keep`` smallest ids, which can't be among a query's nearest."""
+    """Rows but for those of equal vectors beyond the ``keep`` smallest different ids, which can't be among a query's nearest."""
     _, same = np.unique(vectors, axis=0, return_inverse=True)
     order = np.lexsort((ids, same.ravel()))
     group = same.ravel()[order]
+    new = np.r_[True, (group[1:] != group[:-1]) | (ids[order][1:] != ids[order][:-1])]
+    order, group = order[new], group[new]
     first = np.searchsorted(group, group)
-    return order[np.arange(len(ids)) - first < keep]
+    return order[np.arange(len(order)) - first < keep]
+
+
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Cosines of all pairs of vectors, to the same bit whatever other vectors the blocks hold.
+
+    Components of the unit vectors are cut into two parts of so few bits that no sum of products
+    is rounded; only then does the order in which they are added not matter.
+    """
+    a, b = (x / np.linalg.norm(x, axis=1)[:, None] for x in (a, b))
+    (a, a_rest), (b, b_rest) = ((high := np.round(x * 2.0**26) / 2.0**26, np.round((x - high) * 2.0**48) / 2.0**48) for x in (a, b))
+    return a @ b.T + (a @ b_rest.T + a_rest @ b.T)
 
 
 def _blocks(hashes: Polytopes, probes: int | None, keep: int = 0) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Cut vectors into a block for each table and bucket; ``probes`` None: the first table's every bucket."""
+    """Cut vectors into a block for each table and bucket; ``probes`` None: every bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, vectors in (same for batch in batches for same in _valid(batch)):
@@ -93,8 +106,6 @@ def _blocks(hashes: Polytopes, probes: int | None, keep: int = 0) -> Callable[[I
             unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
             rows: list[tuple[int, int, bytes, bytes]] = []
             for part, near in enumerate(hashes.buckets(unit, probes or 2 << 30)):
-                if probes is None and part:
-                    break
                 member = np.repeat(np.arange(len(ids)), near.shape[1])
                 order = np.argsort(near.ravel(), kind="stable")
                 bucket, member = near.ravel()[order], member[order]
@@ -109,10 +120,12 @@ def _blocks(hashes: Polytopes, probes: int | None, keep: int = 0) -> Callable[[I
 def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
     """The ``k`` nearest different vectors of each query."""
     query, vector, score = (np.concatenate(c) for c in zip(*found))
-    order = np.lexsort((vector, -score, query))
+    order = np.lexsort((-score, vector, query))
     query, vector, score = query[order], vector[order], score[order]
     new = np.r_[True, (query[1:] != query[:-1]) | (vector[1:] != vector[:-1])] if len(query) else np.zeros(0, bool)
     query, vector, score = query[new], vector[new], score[new]
+    order = np.lexsort((vector, -score, query))
+    query, vector, score = query[order], vector[order], score[order]
     keep = np.arange(len(query)) - np.searchsorted(query, query) < k
     return query[keep], vector[keep], score[keep]
 
@@ -130,9 +143,10 @@ def _ranked(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
                 b = np.frombuffer(vv.as_buffer()).reshape(len(ids), -1)
                 if a.shape[1] != b.shape[1]:
                     continue
-                score = (a @ b.T) / (np.linalg.norm(a, axis=1)[:, None] * np.linalg.norm(b, axis=1))
+                score = _cosines(a, b)
                 score[queries[:, None] == ids] = -np.inf
-                least = -np.partition(-score, k - 1, axis=1)[:, k - 1 : k] if len(ids) > k else -2.0
+                last = k + len(ids) - len(np.unique(ids))  # an id may come again
+                least = -np.partition(-score, last - 1, axis=1)[:, last - 1 : last] if len(ids) > last else -2.0
                 q, v = np.nonzero((score >= least) & (score > -np.inf))
                 found.append((queries[q], ids[v], score[q, v]))
                 held += len(q)
@@ -149,9 +163,10 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, hashes: Polytopes, p
     index = vectors.mapInArrow(_blocks(hashes, 1, keep=k + 1), _BLOCK.format(""))
     probed = queries.mapInArrow(_blocks(hashes, probes), _BLOCK.format("")).withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"})
     found = probed.join(index, ["part", "bucket"]).select("query_ids", "query_vectors", "ids", "vectors").mapInArrow(_ranked(k), _FOUND)
-    # A pair found in several partitions has one dense rank.
+    # Several partitions may find the same pair. Dealt by query, rows are shuffled once for both steps.
+    pairs = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= k).distinct()
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 8, probes: int = 16, seed: int = 0) -> DataFrame:
@@ -170,7 +185,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 8, p
     found = _search(queries, rows, k, hashes, probes).checkpoint()
     full = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
     short = queries.join(full, "vec_id", "left_anti")
-    rest = _search(short, rows, k, hashes, None)
+    rest = _search(short, rows, k, Polytopes(1, seed), None)
     return (
         found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi")
         .unionByName(rest)

@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from forecourt.llm.nearest import nearest
+from forecourt.llm.nearest import _cosines, nearest
 
 
 def _exact(ids, vectors, query, k=5):
@@ -35,3 +35,34 @@ def test_few_vectors_are_all_compared(table):
     rows = nearest(table([(0, [1.0, 0.0]), (1, [-1.0, 0.1]), (2, [0.0, -1.0])], "vec_id long, embedding array<float>"), F.col("vec_id") == 0)
     assert [(r["rank"], r.vec_id) for r in rows.orderBy("rank").collect()] == [(1, 2), (2, 1)]
     assert nearest(table([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
+
+
+def test_pairs_found_in_several_partitions_take_one_rank(spark, table):
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(2000, 48)) + 2 * rng.normal(size=(20, 48))[rng.integers(0, 20, 2000)]
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = nearest(table([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 500
+    assert len({(r.query_id, r.vec_id) for r in rows}) == 500
+    assert len({(r.query_id, r["rank"]) for r in rows}) == 500
+
+
+def test_repeated_rows_count_once(table):
+    rows = [(1, [1.0, 0.0])] * 9 + [(i, [1.0, 0.0]) for i in (2, 3, 4, 5, 6)] + [(0, [1.0, 0.1])]
+    found = nearest(table(rows, "vec_id long, embedding array<double>").coalesce(1), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
+def test_cosines_do_not_depend_on_the_block():
+    vectors = np.random.default_rng(3).normal(size=(400, 64))
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    whole = _cosines(vectors, vectors)
+    assert np.abs(whole - unit @ unit.T).max() < 1e-13
+    assert all((_cosines(vectors[i : i + n], vectors[j : j + m]) == whole[i : i + n, j : j + m]).all() for i, n, j, m in [(0, 1, 5, 1), (7, 3, 90, 77), (200, 190, 11, 5)])
