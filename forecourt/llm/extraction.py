@@ -5,7 +5,8 @@ stands, and again on each word inside it. One linear scan finds the stretch
 with the largest sum. Penalties are learned from labelled pages, those that
 mark their content as one ``article`` or ``main`` element, by how much of the
 text inside each tag or class lies outside the content. Names that labelled
-pages don't have keep a prior.
+pages don't have keep a prior. Elements around the content cost nothing, and
+asides within it, such as adverts, count as outside.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements, and parts of class names, that usually hold no main text.
 _ASIDE = set("ad ads advert advertisement aside banner breadcrumb breadcrumbs button comment comments consent cookie cookies footer form header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe widget".split())
+#: An article's own header holds its title.
+_ASIDE_WITHIN = _ASIDE - {"header"}
 #: Stands for text outside the content element of a page that has one.
 _OUTSIDE = "outside"
 _PRIOR = 20
@@ -79,20 +82,62 @@ def _content(html: str) -> str | None:
     return next((tag for tag in ("article", "main") if found.count(tag) == 1), None)
 
 
+def _around(html: str, label: str | None) -> set[int]:
+    """Which elements, counted as they open, the content element stands in."""
+    stack: list[int] = []
+    opened = 0
+    for kind, _, part in _walk(html) if label else ():
+        if kind == "open":
+            if part == label:
+                return set(stack)
+            stack.append(opened)
+            opened += 1
+        elif kind == "close":
+            stack.pop()
+    return set()
+
+
+def _placed(html: str, label: str | None) -> Iterator[tuple[str, list[str], str, str]]:
+    """The page's parts, each with its place: "content", "aside" (within the content) or "outside".
+
+    The page's root and the elements around the content have no names.
+    """
+    around = _around(html, label)
+    stack: list[list[str]] = []
+    opened = content = aside = 0
+    for kind, names, part in _walk(html):
+        if kind == "open":
+            stack.append([] if opened in around or part in ("html", "body") else names)
+            opened += 1
+            if part == label:
+                content = len(stack)
+            elif content and not aside and not _ASIDE_WITHIN.isdisjoint(names):
+                aside = len(stack)
+        place = "aside" if aside else "content" if content else "outside"
+        if kind == "text":
+            yield kind, names, part, place
+            continue
+        yield kind, stack[-1], part, place
+        if kind == "close":
+            content, aside = (0 if at == len(stack) else at for at in (content, aside))
+            stack.pop()
+
+
 def count_names(html: str, inside: Counter[str], outside: Counter[str]) -> None:
     """Count the words under each tag and class of a labelled page, inside and outside its content."""
     label = _content(html)
     if label is None:
         return
     names: Counter[str] = Counter()
-    for kind, own, part in _walk(html):
+    for kind, own, part, place in _placed(html, label):
         if kind == "open":
             names.update(own)
         elif kind == "close":
             names.subtract(own)
         elif n := len(part.split()):
-            into = inside if names[label] else outside
-            for name in [k for k, v in names.items() if v] + ([] if names[label] else [_OUTSIDE]):
+            into = inside if place == "content" else outside
+            under = [k for k, v in names.items() if v and (place != "aside" or k in _ASIDE_WITHIN)]
+            for name in under + ([_OUTSIDE] if place == "outside" else []):
                 into[name] += n
 
 
@@ -101,18 +146,18 @@ def main_text(html: str, penalties: dict[str, float]) -> str:
     marked = _content(html)
     parts: list[str] = []
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
-    charge, within = 0.0, 0
+    charge = 0.0
     outside = penalties[_OUTSIDE] if marked else 0.0
-    for kind, names, part in _walk(html):
+    for kind, names, part, place in _placed(html, marked):
         if kind != "text":
-            cost = sum(penalties.get(n, 0.0) for n in names)
-            charge += cost if kind == "open" else -cost
-            within += (part == marked) * (1 if kind == "open" else -1)
-            total -= cost
+            if place == "outside":
+                cost = sum(penalties.get(n, 0.0) for n in names)
+                charge += cost if kind == "open" else -cost
+                total -= cost
             if part not in _INLINE:
                 parts.append(" ")
         else:
-            worth = 1 - charge - (0 if within else outside)
+            worth = {"content": 1.0, "aside": -1.0}.get(place, 1 - charge - outside)
             total += worth * len(part.split())
             parts.append(part if worth > 0 else " ")
         if total <= 0:

@@ -26,6 +26,17 @@ def test_main_text(table):
     assert found == {i: text for i, (_, text) in pages.items()}
 
 
+def test_pages_with_more_comments_than_content(table):
+    comments = f"<section class='comments'><p>{WORDS * 9}</p></section>"
+    rows = table([(i, _page(f"<p>{WORDS}</p>", after=comments)) for i in range(30)], "page_id long, html string")
+    assert {r.text for r in extract(rows, learn_penalties(rows)).collect()} == {WORDS.strip()}
+
+
+def test_asides_that_always_stand_in_the_article(table):
+    rows = table([(i, _page(f"<header><h1>Head</h1></header><p>{WORDS}</p><div class='comments'><p>A reply</p></div>")) for i in range(30)], "page_id long, html string")
+    assert {r.text for r in extract(rows, learn_penalties(rows)).collect()} == {f"Head {WORDS}".strip()}
+
+
 def test_empty_table(table):
     none = table([], "page_id long, html string")
     assert extract(none, learn_penalties(none)).count() == 0
