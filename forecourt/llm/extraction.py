@@ -6,7 +6,8 @@ with the largest sum. Penalties are learned from labelled pages, those that
 mark their content as one ``article`` or ``main`` element, by how much of the
 text inside each tag or class lies outside the content. Names that labelled
 pages don't have keep a prior. Elements around the content cost nothing, and
-asides within it, such as adverts, count as outside.
+asides within it, such as adverts, are left out without parting what stands
+before and after them.
 """
 
 from __future__ import annotations
@@ -157,7 +158,7 @@ def main_text(html: str, penalties: dict[str, float]) -> str:
             if part not in _INLINE:
                 parts.append(" ")
         else:
-            worth = {"content": 1.0, "aside": -1.0}.get(place, 1 - charge - outside)
+            worth = {"content": 1.0, "aside": 0.0}.get(place, 1 - charge - outside)
             total += worth * len(part.split())
             parts.append(part if worth > 0 else " ")
         if total <= 0:

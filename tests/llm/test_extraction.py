@@ -37,6 +37,12 @@ def test_asides_that_always_stand_in_the_article(table):
     assert {r.text for r in extract(rows, learn_penalties(rows)).collect()} == {f"Head {WORDS}".strip()}
 
 
+def test_long_asides_do_not_part_the_article(table):
+    advert = f"<div class='advert'>{WORDS * 5}</div>"
+    rows = table([(1, _page(f"<h1>A heading of five words</h1>{advert}<p>{WORDS * 2}</p>{advert}<p>The end</p>"))], "page_id long, html string")
+    assert extract(rows, learn_penalties(rows)).first().text == f"A heading of five words {WORDS * 2}The end"
+
+
 def test_empty_table(table):
     none = table([], "page_id long, html string")
     assert extract(none, learn_penalties(none)).count() == 0
