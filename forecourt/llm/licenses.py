@@ -19,11 +19,13 @@ _TITLE = r"\A\s*[^\n]{0,60}\blicen[cs]e[^a-z0-9\n]*(\([^)\n]*\)[^a-z0-9\n]*)?\n"
 #: Lines that name the holder, which differ in every copy. Where a line is wrapped before
 #: "copyright notice", "copyright holders" and the like, it belongs to the licence.
 _COPYRIGHT = (
-    r"(?m)^[^a-z0-9\n]*(copyright(?!\s+(notice|holder|owner|licen[cs]e|law|statement|interest|and|or|in|to)s?\b)"
+    r"(?m)^[^a-z0-9\n]*(copyright(?![a-z]|[^a-z0-9]+(notice|holder|owner|ownership|licen[cs]e|law|statement|interest|disclaimer|doctrine"
+    r"|line|patent|permission|treaty|also|and|are|if|in|like|of|on|or|resulting|to|the\s+(software|library))s?\b)"
     r"|\(c\)\s*(copyright|[\d<\[])|©)[^\n]*$|all\s+rights\s+reserved"
 )
-#: Numbers of list items at the start of a line; some copies have bullets instead.
-_ITEM = r"(?m)^\s*(\d{1,2}[.)]|\(?[a-z]\))\s"
+#: Numbers of list items; some copies have bullets instead. References such as "section 2."
+#: look the same and may begin a line as well, so all go, wherever they stand.
+_ITEM = r"(?<![\p{L}\p{N}.])(\d{1,2}[.)]|\(?[a-z]\))(?=\s)"
 #: Spellings that don't change a licence's meaning, without punctuation, and the one kept.
 SPELLINGS = {
     "acknowledgement": "acknowledgment",

@@ -1,3 +1,4 @@
+import re
 from textwrap import fill
 
 from forecourt.llm.licenses import known_licenses, scan
@@ -21,6 +22,21 @@ def test_copies_match_whatever_their_spelling(spark, table, invented):
     assert {r.doc_id: r.license_id for r in rows} == {i: name for i, (_, name) in texts.items()}
 
 
+def test_respelt_copies_of_long_licences_match(spark, table):
+    known = {r.license_id: r.text for r in known_licenses(spark).collect()}
+    long = "Apache-2.0 Artistic-1.0-Perl CC0-1.0 GFDL-1.2-only GFDL-1.3-only GPL-1.0-only GPL-2.0-only GPL-3.0-only LGPL-2.0-only LGPL-2.1-only LGPL-3.0-only MPL-1.1 MPL-2.0".split()
+    texts = []
+    for name in long:
+        title, *paragraphs = re.split(r"\n\s*\n", known[name].strip("\n"))
+        for width in (48, 61, 70, 83):
+            # Lines that name a holder stay lines of their own.
+            wrapped = [p if re.search(r"(?i)\(c\)\s+(\d|<|year)|copyright \[", p) else fill(p, width) for p in paragraphs]
+            texts.append((name, "\n\n".join([title, *wrapped]).upper().replace("LICENSE", "LICENCE").replace('"', "“")))
+        texts.append((None, known[name] + " And one more condition."))
+    rows = scan(table([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string"), known_licenses(spark)).collect()
+    assert {r.doc_id: r.license_id for r in rows} == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_empty_tables(spark, table):
     none = table([], "doc_id long, text string")
     assert scan(none, known_licenses(spark)).count() == 0
