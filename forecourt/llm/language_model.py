@@ -10,21 +10,17 @@ so a task reads what it needs and holds no model of its own.
 
 from __future__ import annotations
 
-import re
-import shutil
-import tempfile
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.config import new_run_dir
+from forecourt.llm.arrays import map_arrays, write_arrays
 from forecourt.llm.text import SPACED, mixed, pieces, whole_groups, words
 from forecourt.sources.tables import read_table
 
@@ -79,41 +75,6 @@ def _batch(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(_row(0), kinds))))
 
 
-def _local(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", uri))
-
-
-def _write(folder: str, arrays: list[np.ndarray]) -> str:
-    """Arrays one after another in a new file; its name also says how long they are."""
-    system, path = _local(folder)
-    name = f"{uuid.uuid4().hex}-{len(arrays[0])}"
-    system.create_dir(path)
-    with system.open_output_stream(f"{path}/{name}") as out:
-        for a in arrays:
-            out.write(np.ascontiguousarray(a).data)
-    return name
-
-
-def _map(folder: str, name: str, layout: tuple[tuple[str, str], ...]) -> dict[str, np.ndarray]:
-    """A file's arrays, mapped into memory; one in a remote store is copied to an unnamed local file first."""
-    system, path = _local(f"{folder}/{name}")
-    n = int(name.rpartition("-")[2])
-    if not n:
-        return {key: np.zeros(0, kind) for key, kind in layout}
-    if isinstance(system, fs.LocalFileSystem):
-        data = np.memmap(path, mode="r")
-    else:
-        with tempfile.TemporaryFile() as copy, system.open_input_stream(path) as source:
-            shutil.copyfileobj(source, copy)
-            data = np.memmap(copy, mode="r")
-    out, at = {}, 0
-    for key, kind in layout:
-        size = n * np.dtype(kind).itemsize
-        out[key] = data[at : at + size].view(kind)
-        at += size
-    return out
-
-
 def _discounts(of: np.ndarray) -> np.ndarray:
     """Modified Kneser-Ney discounts of counts 0, 1, 2 and more, from how many counts are 1, 2, 3 and 4."""
     n1, n2, n3, n4 = (max(1.0, float(x)) for x in of)
@@ -148,7 +109,7 @@ class BigramModel:
     def _find(self, files: list[str], layout: tuple[tuple[str, str], ...], keys: np.ndarray) -> dict[str, np.ndarray]:
         """Each key's values; 0 for those that aren't there. ``keys`` are sorted."""
         if self._open is None:
-            self._open = lru_cache(maxsize=256)(_map)
+            self._open = lru_cache(maxsize=256)(map_arrays)
         out = {name: np.zeros(len(keys), kind) for name, kind in layout[1:]}
         cuts = _cuts(keys, len(files))
         for i in np.flatnonzero(np.diff(cuts)):
@@ -225,9 +186,9 @@ def _by_first(folder: str, shards: int):
             (first, second, n), _ = _joined(table)
             keys, at, (n,) = _merged(_pair(first, second), n)
             first, second = first[at], second[at]
-            pairs = _write(folder, [keys, n.astype("<u4")])
+            pairs = write_arrays(folder, [keys, n.astype("<u4")])
             words, _, sums = _merged(first, n, n == 1, n == 2, n > 2)
-            file = _write(folder, [words, sums[0].astype("<u8"), *(s.astype("<u4") for s in sums[1:])])
+            file = write_arrays(folder, [words, sums[0].astype("<u8"), *(s.astype("<u4") for s in sums[1:])])
             rows = [_row(shard, file=f"{pairs} {file}", counts=[len(keys), *_few(n).tolist()])]
             words, _, (tokens, kinds) = _merged(second, n, np.ones(len(n), np.int64))
             cuts = _cuts(words, shards)
@@ -247,7 +208,7 @@ def _by_second(folder: str):
             shard = table.column("shard")[0].as_py()
             (words, tokens, kinds), rows = _joined(table)
             keys, _, (tokens, kinds) = _merged(words, tokens, kinds)
-            file = _write(folder, [keys, tokens.astype("<u8"), kinds.astype("<u4")])
+            file = write_arrays(folder, [keys, tokens.astype("<u8"), kinds.astype("<u4")])
             classes = [int((kinds == 1).sum()), int((kinds == 2).sum()), int((kinds > 2).sum())]
             rows.append(_row(shard, file=file, counts=[int(tokens.sum()), len(keys), *_few(kinds).tolist(), *classes]))
             yield _batch(rows)
@@ -268,7 +229,7 @@ def fit(documents: DataFrame, shards: int | None = None) -> BigramModel:
     counted = texts.mapInArrow(_gathered(shards), _RUNS)
     for merge in (_by_first(folder, shards), _by_second(folder)):
         counted = counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(merge, _RUNS)
-    empty = _write(folder, [np.zeros(0, np.uint64)])
+    empty = write_arrays(folder, [np.zeros(0, np.uint64)])
     pairs, first, second = ([empty] * shards for _ in range(3))
     totals, kinds = np.zeros(9, np.int64), np.zeros(5, np.int64)
     for r in counted.select("shard", "file", "counts").collect():

@@ -139,3 +139,12 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator
             held.append(batch)
     if held:
         yield pa.Table.from_batches(held)
+
+
+def each_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """One table for each value of ``key``, by which the batches are sorted."""
+    for table in whole_groups(batches, [key]):
+        column = table.column(key).to_numpy()
+        cuts = np.flatnonzero(np.r_[True, column[1:] != column[:-1], True])
+        for a, b in zip(cuts, cuts[1:]):
+            yield table.slice(a, b - a)
