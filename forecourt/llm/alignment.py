@@ -18,7 +18,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -35,10 +35,10 @@ from forecourt.llm.text import each_group, pieces
 from forecourt.sources.tables import read_table
 
 _SPACE = "▁"
-#: Where a text may be cut: a space after anything but white space.
-_CUT = re.compile(r"(?<=\S) ")
+#: Where a text may be cut: a space after anything but white space, with text after it.
+_CUT = re.compile(r"(?<=\S) (?!\Z)")
 #: Distinct pieces, and their characters, that a task remembers before it starts anew.
-_PIECES, _CHARACTERS = 200_000, 8_000_000
+_PIECES, _CHARACTERS = 600_000, 12_000_000
 _PAIRS = (("key", "<u8"), ("n", "<u8"), ("most", "u1"))
 _SHARDS = 64
 
@@ -55,30 +55,13 @@ class Tokenizers:
     byte_level: str
     pieces: bytes
 
-    def open(self) -> Aligner:
-        return Aligner(self)
-
-
-def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> Iterator[tuple[list[int], list[int], list[tuple[int, int]]]]:
-    """Each group's ids on both sides and its links, given how many bytes every token has."""
-    a_ends = {end: i for i, end in enumerate(accumulate(a_sizes), 1)}
-    b_ends = {end: i for i, end in enumerate(accumulate(b_sizes), 1)}
-    i = j = 0
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        i_end, j_end = a_ends[end], b_ends[end]
-        links, x, y, ahead = [], i, j, 0
-        while x < i_end and y < j_end:
-            links.append((a[x], b[y]))
-            # ``ahead``: how far a's tokens before x reach beyond b's before y.
-            apart = ahead + a_sizes[x] - b_sizes[y]
-            if apart <= 0:
-                ahead += a_sizes[x]
-                x += 1
-            if apart >= 0:
-                ahead -= b_sizes[y]
-                y += 1
-        yield a[i:i_end], b[j:j_end], links
-        i, j = i_end, j_end
+
+def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where both sides end together: how many tokens each has had by then."""
+    a_at = dict(zip(a_ends.tolist(), range(1, len(a_ends) + 1)))
+    b_at = dict(zip(b_ends.tolist(), range(1, len(b_ends) + 1)))
+    ends = sorted(a_at.keys() & b_at.keys())
+    return tuple(np.fromiter(map(at.__getitem__, ends), np.int64, len(ends)) for at in (a_at, b_at))
 
 
 class Aligner:
@@ -93,9 +76,15 @@ class Aligner:
         self.b = SentencePieceProcessor(model_proto=tokenizers.pieces)
         as_byte = _byte_characters()
         vocabulary = json.loads(tokenizers.byte_level)["model"]["vocab"]
-        self.a_bytes = {i: bytes(as_byte[c] for c in token) for token, i in vocabulary.items() if set(token) <= as_byte.keys()}
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.a_bytes[i] = bytes(as_byte.get(c, 0) for c in token)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(names)]
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        #: Ids as text, with what may follow them.
+        self.a_names = np.array([f"{i}{end}" for end in ",|" for i in range(len(self.a_bytes))], dtype=object)
+        self.b_names = np.array([f"{i}{end}" for end in ",;\n" for i in range(len(self.b_bytes))], dtype=object)
         self.apart = not any(_SPACE in p.lstrip(_SPACE) for p in names)
         self.clear()
 
@@ -103,7 +92,7 @@ class Aligner:
         self.known: dict[str, int] = {}
         self.characters = 0
         self.groups: list[str] = []
-        self.links: list[np.ndarray] = []
+        self.links = np.zeros(0, np.uint64)
         self.numbers = np.zeros((0, 5), np.int64)
 
     @property
@@ -113,22 +102,58 @@ class Aligner:
     def places(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The pieces of all texts by their place in the tables, and where each text's begin. An empty text has none."""
         cut = [(_CUT.split(t) if self.apart else [t]) if t else [] for t in texts]
-        new = list(dict.fromkeys(p for parts in cut for p in parts if p not in self.known))
-        rows = []
-        a_ids = [e.ids for e in self.a.encode_batch_fast([" " + p for p in new], add_special_tokens=False)]
-        for piece, a, b in zip(new, a_ids, self.b.encode(new, num_threads=1)):
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            whole = b"".join(a_parts) == b"".join(b_parts) == f" {piece}".encode()
-            found = list(align(a, b, list(map(len, a_parts)), list(map(len, b_parts)))) if whole else []
-            links = np.array([link for *_, own in found for link in own], dtype=np.uint64).reshape(-1, 2)
-            self.known[piece] = len(self.groups)
-            self.characters += len(piece)
-            self.groups.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y, _ in found))
-            self.links.append(links[:, 1] << np.uint64(32) | links[:, 0])
-            rows.append((whole, len(a), len(b), len(found), len(links)))
-        if rows:
-            self.numbers = np.concatenate([self.numbers, np.array(rows, np.int64)])
-        return np.array([self.known[p] for parts in cut for p in parts], dtype=np.int64), np.cumsum([0, *map(len, cut)])
+        new = list(set(chain.from_iterable(cut)).difference(self.known))
+        if new:
+            self._add(new)
+        bounds = np.cumsum([0, *map(len, cut)])
+        return np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, bounds[-1]), bounds
+
+    def _add(self, new: list[str]) -> None:
+        a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in new], add_special_tokens=False)]
+        b = self.b.encode(new, num_threads=1)
+        whole = [b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == f" {p}".encode() for p, x, y in zip(new, a, b)]
+        if not all(whole):  # the others come last, without tokens
+            order = sorted(range(len(new)), key=whole.__getitem__, reverse=True)
+            new, a, b = ([of[i] for i in order] for of in (new, a, b))
+        n = sum(whole)
+        self.known.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
+        self.characters += sum(map(len, new))
+        numbers = np.zeros((len(new), 5), np.int64)
+        if n:
+            numbers[:n, 0] = 1
+            numbers[:n, 1], numbers[:n, 2] = list(map(len, a[:n])), list(map(len, b[:n]))
+            a_ids, b_ids = (np.fromiter(chain.from_iterable(ids[:n]), np.int64) for ids in (a, b))
+            numbers[:n, 3], numbers[:n, 4] = self._align(a_ids, b_ids, np.cumsum(numbers[:n, 1]))
+        self.groups += [""] * (len(new) - n)
+        self.numbers = np.concatenate([self.numbers, numbers])
+
+    def _align(self, a: np.ndarray, b: np.ndarray, pieces_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Align pieces laid end to end; keep their groups and links, and return how many each has."""
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        ends = a_ends[pieces_end - 1]
+        i, j = common_cuts(a_ends, b_ends)
+        # Tokens of a slice overlap in a chain: one link for each stretch between two ends of either side.
+        stretches = np.union1d(a_ends, b_ends)
+        links = b[np.searchsorted(b_ends, stretches)] << 32 | a[np.searchsorted(a_ends, stretches)]
+        self.links = np.concatenate([self.links, links.astype(np.uint64)])
+        # The slices as text: each token's place follows from its own number and the other side's tokens before it.
+        out = np.empty(len(a) + len(b), dtype=object)
+        at = np.arange(len(a))
+        group = np.searchsorted(i, at, side="right")
+        out[at + np.r_[0, j][group]] = self.a_names[a + len(self.a_bytes) * (at + 1 == i[group])]
+        at = np.arange(len(b))
+        group = np.searchsorted(j, at, side="right")
+        last = (at + 1 == j[group]).astype(np.int64)
+        last[np.searchsorted(b_ends, ends)] = 2
+        out[at + i[group]] = self.b_names[b + len(self.b_bytes) * last]
+        self.groups += "".join(out.tolist()).split("\n")[:-1]
+        return tuple(np.diff(np.searchsorted(x, ends, side="right"), prepend=0) for x in (a_ends[i - 1], stretches))
+
+
+@lru_cache(maxsize=1)
+def _aligner(tokenizers: Tokenizers) -> Aligner:
+    """One for all tasks of a worker."""
+    return Aligner(tokenizers)
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -150,7 +175,7 @@ class LinkCounts:
     files: list[str]
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair's count, and whether no other pair of its second id has more. Pairs never counted have 0."""
+        """Whether no other pair of its second id has a higher count, and the count, for each pair; 0 for those never counted."""
         opened = _opened(self.folder)
         n, most = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
         shards = (keys >> np.uint64(32)) % np.uint64(_SHARDS)
@@ -160,7 +185,7 @@ class LinkCounts:
                 at = np.minimum(np.searchsorted(part["key"], keys[own]), len(part["key"]) - 1)
                 hit = part["key"][at] == keys[own]
                 n[own[hit]], most[own[hit]] = part["n"][at[hit]], part["most"][at[hit]]
-        return n, most
+        return most, n
 
 
 @lru_cache(maxsize=2)
@@ -173,14 +198,15 @@ def count_links(documents: DataFrame, tokenizers: Tokenizers) -> LinkCounts:
     folder = new_run_dir(documents.sparkSession, "alignment")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, times = tokenizers.open(), np.zeros(0, np.int64)
+        aligner, times = _aligner(tokenizers), np.zeros(0, np.int64)
 
         def links() -> pa.RecordBatch:
-            keys = np.concatenate([np.zeros(0, np.uint64), *aligner.links])
-            keys, inverse = np.unique(keys, return_inverse=True)
-            n = np.zeros(len(keys), np.int64)
-            np.add.at(n, inverse, np.repeat(times, [len(x) for x in aligner.links]))
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+            n = np.repeat(np.pad(times, (0, len(aligner.groups) - len(times))), aligner.numbers[:, 4])
+            order = np.flatnonzero(n)
+            order = order[np.argsort(aligner.links[order])]
+            keys, n = aligner.links[order], n[order]
+            first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(np.add.reduceat(n, first) if len(n) else n)], ["key", "n"])
 
         for batch in pieces(batches, "text", 1 << 20):
             places, bounds = aligner.places(batch.column("text").to_pylist())
@@ -202,7 +228,7 @@ def count_links(documents: DataFrame, tokenizers: Tokenizers) -> LinkCounts:
             yield pa.RecordBatch.from_arrays([table.column("shard").combine_chunks()[:1], pa.array([file])], ["shard", "file"])
 
     texts = documents.select(F.col("text").cast("string"))
-    counts = texts.mapInArrow(count, "key long, n long").where("n > 0").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     shard = (F.shiftright("key", 32) % _SHARDS).cast("int")
     by_shard = counts.withColumn("shard", shard).repartition(_SHARDS, "shard").sortWithinPartitions("shard", "key")
     files = [write_arrays(folder, [np.zeros(0, np.uint64)])] * _SHARDS
@@ -223,12 +249,13 @@ def align_documents(documents: DataFrame, tokenizers: Tokenizers, counts: LinkCo
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, found = tokenizers.open(), np.zeros((0, 2), np.int64)
+        aligner, found = _aligner(tokenizers), np.zeros((0, 2), np.int64)
         for batch in pieces(batches, "text", 1 << 20):
             places, bounds = aligner.places(batch.column("text").to_pylist())
-            if new := aligner.links[len(found) :]:
-                link_bounds = np.cumsum([0, *map(len, new)])
-                found = np.concatenate([found, _sums(np.stack(counts.find(np.concatenate(new)), axis=1)[:, ::-1], link_bounds)])
+            ends = np.cumsum(np.r_[0, aligner.numbers[:, 4]])[len(found) :]
+            if len(ends) > 1:
+                most, n = counts.find(aligner.links[ends[0] :])
+                found = np.concatenate([found, _sums(np.stack([most, n], axis=1), ends - ends[0])])
             whole = _whole(aligner, places, bounds)
             numbers = _sums(np.concatenate([aligner.numbers[places, 1:], found[places]], axis=1), bounds) * whole[:, None]
             groups = [";".join([aligner.groups[p] for p in places[a:b].tolist()]) if ok else "" for ok, a, b in zip(whole, bounds, bounds[1:])]

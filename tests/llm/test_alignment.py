@@ -25,7 +25,7 @@ def whole_text(text, a, b, a_bytes):
 def test_matches_comparing_all_tokens_of_whole_texts(table, invented, monkeypatch):
     monkeypatch.setattr(alignment, "_PIECES", 40)
     texts = [t for t in invented(40, words=25) if t is None or len(t) < 5000] + [
-        "foo\n  bar\n\n baz \t x", "  two  spaces  ", "▁ lost", "a<|endoftext|>b </s> <s>", "日本語 の テキスト ½", "🙂🙂 é é \r\n end\r", "it's they'll 'S can't''ll", " a 　 b\x1c c", "x" * 3000, " ", "\n",
+        "foo\n  bar\n\n baz \t x", "  two  spaces  ", "▁ lost", "a<|endoftext|>b </s> <s>", "日本語 の テキスト ½", "🙂🙂 é é \r\n end\r", "it's they'll 'S can't''ll", " a 　 b\x1c c", "x" * 3000, " ", "\n", "ends in a space ",
     ]
     tokenizers = Tokenizers(read_vocabulary(), read_piece_model())
     docs = table(list(enumerate(texts)), "doc_id long, text string").repartition(5)
