@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.dimensions import build_dimension, incoming_members, key_map, upsert_dimension
 from forecourt.operators.facts import batch_facts, merge_facts
-from forecourt.operators.storage import Warehouse
+from forecourt.operators.storage import StaleStarError, Star, Warehouse
 from forecourt.operators.watermarks import (
     BRONZE,
     GOLD,
@@ -83,8 +83,8 @@ def write_silver_batch(wh: Warehouse, rows: DataFrame, batch_id: str | None) ->
     return read_batch(wh, "silver", batch_id).drop("batch_id")
 
 
-def load_dimensions(wh: Warehouse, silver_rows: DataFrame) -> dict[str, tuple]:
-    """Upsert all four dimensions from ``silver_rows``; by table, what ``publish`` takes.
+def load_dimensions(wh: Warehouse, silver_rows: DataFrame, star: Star) -> dict[str, tuple]:
+    """Upsert all four dimensions of ``star`` from ``silver_rows``; by table, what ``publish`` takes.
 
     Each dimension reads only silver and itself, so the four loads are
     submitted as concurrent Spark jobs; their small stages then share the
@@ -92,7 +92,7 @@ def load_dimensions(wh: Warehouse, silver_rows: DataFrame) -> dict[str, tuple]:
     """
 
     def load(spec: DimensionSpec) -> tuple:
-        stored = wh.read_gold(spec.table, dimension_schema(spec)).select(*spec.columns)
+        stored = wh.read_gold(spec.table, dimension_schema(spec), star).select(*spec.columns)
         updated = upsert_dimension(stored, incoming_members(silver_rows, spec), spec)
         return wh.write_part(spec.table, updated.select(*spec.columns))
 
@@ -105,28 +105,48 @@ def _concurrently(load: Callable[[DimensionSpec], tuple]) -> dict[str, tuple]:
         return {table: f.result() for table, f in futures.items()}
 
 
-def load_fact(wh: Warehouse, silver_rows: DataFrame, dims: dict[str, DataFrame]) -> tuple:
-    """Merge the window's sales into the fact; what ``publish`` takes.
+def load_fact(wh: Warehouse, silver_rows: DataFrame, dims: dict[str, DataFrame], star: Star) -> tuple:
+    """Merge the window's sales into the fact of ``star``; what ``publish`` takes.
 
-    Parts without the window's date keys are taken over as they are.
+    Parts without the window's date keys are taken over as they are. Every
+    sale of a window has a date key, so facts without one never match.
     """
     key = DATE.surrogate_key
     days = key_map(dims[DATE.name], DATE).join(silver_rows.select(DATE.natural_key).distinct(), DATE.natural_key)
     low, high = days.agg(F.min(key), F.max(key)).first()
-    schema, parts = wh.star().tables.get(FACT_TABLE, (FACT_SCHEMA.json(), ()))
+    schema, parts = star.tables.get(FACT_TABLE, (FACT_SCHEMA.json(), ()))
     touched = tuple(p for p in parts if p.touches(low, high))
     merged = merge_facts(wh.read_parts(schema, touched).select(*FACT_COLUMNS), batch_facts(silver_rows, dims))
     schema, new = wh.write_part(FACT_TABLE, merged.select(*FACT_COLUMNS), key)
     return schema, (*(p for p in parts if p not in touched), *new)
 
 
-def load_gold(wh: Warehouse, silver_rows: DataFrame, mark: str, tag: str | None = None) -> None:
-    """Dimensions first, then the fact; publish them together, then record the gold mark."""
-    tables = load_dimensions(wh, silver_rows)
+def build_gold(wh: Warehouse, silver_rows: DataFrame, star: Star) -> dict[str, tuple]:
+    """Dimensions first, then the fact, as they follow from ``star``; what ``publish`` takes."""
+    tables = load_dimensions(wh, silver_rows, star)
     dims = {spec.name: wh.read_parts(*tables[spec.table]) for spec in DIMENSIONS}
-    tables[FACT_TABLE] = load_fact(wh, silver_rows, dims)
-    wh.publish(tables, mark, tag)
-    wh.append_log(watermark_rows(wh.spark, wh.read_log(), [(GOLD, mark)]))
+    return tables | {FACT_TABLE: load_fact(wh, silver_rows, dims, star)}
+
+
+def load_gold(wh: Warehouse, silver_rows: DataFrame, mark: str, streams: dict[str, int] | None = None) -> int:
+    """Load gold from ``silver_rows``, publish it, then record the gold mark; returns how many attempts it took.
+
+    When another load has published meanwhile, this one runs again from the
+    newest star. The mark never falls behind what is published.
+    """
+    attempts = 0
+    while True:
+        attempts += 1
+        star = wh.star()
+        if streams and all(star.streams.get(s, -1) >= batch for s, batch in streams.items()):
+            return attempts
+        reached = max(mark, star.mark or "")
+        try:
+            wh.publish(build_gold(wh, silver_rows, star), reached, star, streams)
+        except StaleStarError:
+            continue
+        wh.append_log(watermark_rows(wh.spark, wh.read_log(), [(GOLD, reached)]))
+        return attempts
 
 
 def load_marks(wh: Warehouse) -> dict[str, str | None]:

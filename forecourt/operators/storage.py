@@ -5,17 +5,24 @@ Layout under one root folder (any path Spark can write, e.g. object storage)::
     bronze/batch_id=<lower bound>/   raw rows, one partition per ingest batch
     silver/batch_id=<lower bound>/   enriched rows, one partition per batch
     gold/<table>/<id>/               parts of the gold tables
-    control/star/v000001/            which parts make up the star, one folder per version
+    control/lists/<id>               which parts make up a version of the star
+    control/star/v000001             the list of each published version
     control/watermarks/              the load log (Parquet, appended)
     quarantine/<kind>/               rows set aside for review
 
 Gold tables are Parquet, which cannot be updated in place, so a load writes
 new parts and then publishes all tables it changed with one small list of
-parts. Readers use the newest list with Spark's ``_SUCCESS`` marker, so they
-see the four dimensions and the fact of one load, whenever it stops. A list
-also carries the load mark it reflects. Parts that a load doesn't touch are
-listed again, not copied. Batch partitions are written with dynamic partition
-overwrite, so a retried batch replaces its own partition.
+parts. Readers use the newest list, so they see the four dimensions and the
+fact of one load, whenever it stops. A list also carries the load mark it
+reflects and the last batch of each stream. Parts that a load doesn't touch
+are listed again, not copied. Batch partitions are written with dynamic
+partition overwrite, so a retried batch replaces its own partition.
+
+Several loads may run side by side. Each publishes over the version it started
+from; if another load published meanwhile, it is refused with
+``StaleStarError``, no table changes, and it can run again from the newest
+version. The file that names a version's list can be created only once, so of
+two loads that publish at the same moment one is refused too.
 
 Silver and the gold tables can be read by name (``<namespace>_silver`` and
 ``<namespace>_gold`` databases). The names are views over the current files;
@@ -30,19 +37,26 @@ import threading
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.schema import SALES_SCHEMA, SILVER_SCHEMA, WATERMARK_SCHEMA
 
-_STAR = "version long, mark string, tag string, table string, schema string, path string, low long, high long"
 _BATCH = T.StructField("batch_id", T.StringType())
 
 
+class StaleStarError(RuntimeError):
+    """Another load published since this one started; nothing was changed, and it can run again."""
+
+
 @dataclass(frozen=True)
 class Part:
-    """A folder of a gold table's rows; ``low`` and ``high`` bound its keys where it was written by one."""
+    """A folder of a gold table's rows; ``low`` and ``high`` bound its non-NULL keys where it was written by one.
+
+    Without a non-NULL key, ``high`` is below ``low``.
+    """
 
     path: str
     low: int | None = None
@@ -59,7 +73,8 @@ class Star:
 
     version: int = 0
     mark: str | None = None
-    tag: str | None = None
+    #: The last batch that each stream has brought in.
+    streams: dict[str, int] = field(default_factory=dict)
     tables: dict[str, tuple[str, tuple[Part, ...]]] = field(default_factory=dict)
 
 
@@ -78,11 +93,35 @@ class FileSystem:
         path, fs = self._path(p)
         return bool(fs.exists(path))
 
-    def list_dirs(self, p: str) -> list[str]:
+    def names(self, p: str, directories: bool = True) -> list[str]:
+        """Sorted names of the directories, or of the files, in a folder."""
         path, fs = self._path(p)
         if not fs.exists(path):
             return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory())
+        return sorted(s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory() == directories)
+
+    def create(self, p: str, text: str) -> bool:
+        """Write a new file; False if there is one already."""
+        path, fs = self._path(p)
+        try:
+            out = fs.create(path, False)
+        except Py4JJavaError:
+            if fs.exists(path):
+                return False
+            raise
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+        return True
+
+    def read(self, p: str) -> str:
+        path, fs = self._path(p)
+        source = fs.open(path)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+        finally:
+            source.close()
 
 
 class Warehouse:
@@ -141,7 +180,7 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(layer, table)} AS {rows or f'SELECT {columns} WHERE false'}")
 
     def _name_silver(self) -> None:
-        stored = any(d.startswith("batch_id=") for d in self.fs.list_dirs(self.silver_path))
+        stored = any(d.startswith("batch_id=") for d in self.fs.names(self.silver_path))
         self._name("silver", "sales", [self.silver_path] if stored else [], T.StructType([*SILVER_SCHEMA.fields, _BATCH]))
 
     def _name_gold(self, table: str) -> None:
@@ -155,14 +194,15 @@ class Warehouse:
     def star(self) -> Star:
         """The newest published state; without tables before the first one."""
         with self._lock:
-            done = [d for d in self.fs.list_dirs(self.star_path) if self.fs.exists(f"{self.star_path}/{d}/_SUCCESS")]
-            if done and int(done[-1][1:]) != self._star.version:
-                rows = self.spark.read.schema(_STAR).parquet(f"{self.star_path}/{done[-1]}").collect()
-                tables: dict[str, tuple[str, tuple[Part, ...]]] = {}
-                for r in sorted(rows, key=lambda r: (r["table"], r["path"] or "")):
-                    parts = tables.get(r["table"], (None, ()))[1]
-                    tables[r["table"]] = (r["schema"], (*parts, Part(r["path"], r["low"], r["high"])) if r["path"] else parts)
-                self._star = Star(int(done[-1][1:]), rows[0]["mark"], rows[0]["tag"], tables)
+            for name in reversed(self.fs.names(self.star_path, directories=False)):
+                if int(name[1:]) == self._star.version:
+                    break
+                found = self.fs.read(f"{self.star_path}/{name}")
+                if found:  # empty if its writer stopped right there, which published nothing
+                    content = json.loads(self.fs.read(f"{self.root}/control/lists/{found}"))
+                    tables = {t: (schema, tuple(Part(*p) for p in parts)) for t, (schema, parts) in content["tables"].items()}
+                    self._star = Star(int(name[1:]), content["mark"], content["streams"], tables)
+                    break
             return self._star
 
     def write_part(self, table: str, df: DataFrame, key: str | None = None) -> tuple[str, tuple[Part, ...]]:
@@ -171,27 +211,50 @@ class Warehouse:
         With ``key``, the part knows the range of that column.
         """
         path = f"{self.gold_path(table)}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        part = self._part(path, df.schema, key)
+        seen = Observation()
+        df.observe(seen, *self._bounds(key)).write.parquet(path)
+        part = self._part(path, seen.get, key)
         return df.schema.json(), (part,) if part else ()
 
-    def _part(self, path: str, schema: T.StructType, key: str | None) -> Part | None:
+    @staticmethod
+    def _bounds(key: str | None) -> list[Column]:
         known = F.col(key) if key else F.lit(None).cast("long")
-        r = self.spark.read.schema(schema).parquet(path).agg(F.count("*"), F.count(known), F.min(known), F.max(known)).first()
-        return (Part(path, r[2], r[3]) if r[1] == r[0] else Part(path)) if r[0] else None
-
-    def publish(self, tables: dict[str, tuple[str, tuple[Part, ...]]], mark: str | None = None, tag: str | None = None) -> None:
-        """Make the given tables current, all at once; others stay as they are."""
+        return [F.count(F.lit(1)).alias("n"), F.min(known).alias("low"), F.max(known).alias("high")]
+
+    @staticmethod
+    def _part(path: str, found: dict, key: str | None) -> Part | None:
+        """The part, unless it has no rows."""
+        if not found["n"]:
+            return None
+        return Part(path, 0, -1) if key and found["low"] is None else Part(path, found["low"], found["high"])
+
+    def publish(
+        self,
+        tables: dict[str, tuple[str, tuple[Part, ...]]],
+        mark: str | None = None,
+        start: Star | None = None,
+        streams: dict[str, int] | None = None,
+    ) -> None:
+        """Make the given tables current, all at once; others stay as they are.
+
+        ``start`` is the state the tables were computed from, by default the
+        newest. If it isn't the newest any more, ``StaleStarError`` is raised.
+        """
         self.ensure_namespaces()
-        star = self.star()
-        numbers = [int(d[1:]) for d in self.fs.list_dirs(self.star_path)]
-        version = max([0, *numbers]) + 1
-        rows = [
-            (version, mark, tag, table, schema, p and p.path, p and p.low, p and p.high)
-            for table, (schema, parts) in (star.tables | tables).items()
-            for p in parts or (None,)
-        ]
-        self.spark.createDataFrame(rows, _STAR).coalesce(1).write.parquet(f"{self.star_path}/v{version:06d}")
+        start = start or self.star()
+        # Named before the check, so that no one else's version can come between.
+        version = max([0, *(int(n[1:]) for n in self.fs.names(self.star_path, directories=False))]) + 1
+        if self.star().version != start.version:
+            raise StaleStarError(f"version {self.star().version} was published after version {start.version}")
+        content = {
+            "mark": mark,
+            "streams": start.streams | (streams or {}),
+            "tables": {t: (schema, [(p.path, p.low, p.high) for p in parts]) for t, (schema, parts) in (start.tables | tables).items()},
+        }
+        name = uuid.uuid4().hex
+        self.fs.create(f"{self.root}/control/lists/{name}", json.dumps(content))
+        if not self.fs.create(f"{self.star_path}/v{version:06d}", name):
+            raise StaleStarError(f"version {version} was published at the same time")
         for table in tables:
             self._name_gold(table)
 
@@ -204,7 +267,7 @@ class Warehouse:
         found = {}
         for table, (path, key) in tables.items():
             schema = self.spark.read.parquet(path).schema
-            part = self._part(path, schema, key)
+            part = self._part(path, self.spark.read.schema(schema).parquet(path).agg(*self._bounds(key)).first().asDict(), key)
             found[table] = schema.json(), (part,) if part else ()
         if found:
             self.publish(found, mark)
@@ -218,9 +281,9 @@ class Warehouse:
         kind = T.StructType.fromJson(json.loads(schema))
         return self.spark.read.schema(kind).parquet(*[p.path for p in parts]) if parts else self.spark.createDataFrame([], kind)
 
-    def read_gold(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """A gold table as published; if it is missing, no rows of ``schema``."""
-        stored = self.star().tables.get(table, (schema.json(), ()) if schema else None)
+    def read_gold(self, table: str, schema: T.StructType | None = None, star: Star | None = None) -> DataFrame | None:
+        """A gold table as published, by default in the newest version; if it is missing, no rows of ``schema``."""
+        stored = (star or self.star()).tables.get(table, (schema.json(), ()) if schema else None)
         return self.read_parts(*stored) if stored else None
 
     # -- bronze and silver ---------------------------------------------------

@@ -1,7 +1,8 @@
 """Repairs of the gold star: repeated members merged, skipped late sales added.
 
 Each repair publishes the dimensions and the fact together, so a stop before
-that leaves the old star in place and a rerun starts over from it.
+that leaves the old star in place and a rerun starts over from it. A repair is
+refused if a load publishes meanwhile; run it again then.
 """
 
 from __future__ import annotations
@@ -52,9 +53,9 @@ def repair_star(wh: Warehouse) -> DataFrame:
     Returns one row per removed key, with the number of facts that held it.
     """
     checkpoint_dir(wh.spark)
-    schema, parts = wh.star().tables.get(FACT_TABLE, (FACT_SCHEMA.json(), ()))
-    stored = wh.read_parts(schema, parts)
-    dims = {s.name: wh.read_gold(s.table, dimension_schema(s)).select(*s.columns) for s in DIMENSIONS}
+    star = wh.star()
+    stored = wh.read_gold(FACT_TABLE, FACT_SCHEMA, star)
+    dims = {s.name: wh.read_gold(s.table, dimension_schema(s), star).select(*s.columns) for s in DIMENSIONS}
     surplus = [surplus_keys(dims[s.name], s).select(F.lit(s.name).alias("dimension"), "*") for s in DIMENSIONS]
     removed = reduce(DataFrame.unionByName, surplus).checkpoint()
 
@@ -75,7 +76,7 @@ def repair_star(wh: Warehouse) -> DataFrame:
         facts = facts.join(gone, key, "left").withColumn(key, F.when(F.col("gone"), F.col("new_key")).otherwise(F.col(key))).select(*FACT_COLUMNS)
     if not report.where("n_facts > 0").isEmpty():
         tables[FACT_TABLE] = wh.write_part(FACT_TABLE, facts, DATE.surrogate_key)
-    wh.publish(tables, wh.star().mark, wh.star().tag)
+    wh.publish(tables, star.mark, star)
     return report
 
 
@@ -92,7 +93,8 @@ def backfill_late_sales(wh: Warehouse, staging: DataFrame) -> None:
     looked for, so a second run adds nothing.
     """
     checkpoint_dir(wh.spark)
-    dims = {s.name: wh.read_gold(s.table, dimension_schema(s)).select(*s.columns) for s in DIMENSIONS}
+    star = wh.star()
+    dims = {s.name: wh.read_gold(s.table, dimension_schema(s), star).select(*s.columns) for s in DIMENSIONS}
     late = skipped_late_rows(staging, last_values(wh.read_log()).get(GOLD), dims).drop("missing").checkpoint()
     if late.isEmpty():
         return
@@ -103,9 +105,9 @@ def backfill_late_sales(wh: Warehouse, staging: DataFrame) -> None:
         keyed = assign_dense_keys(fresh, s.natural_key, next_key(stored, s.surrogate_key), s.surrogate_key)
         tables[s.table] = wh.write_part(s.table, stored.unionByName(keyed.select(*s.columns)))
     facts = batch_facts(late, {s.name: wh.read_parts(*tables[s.table]) for s in DIMENSIONS})
-    schema, parts = wh.star().tables.get(FACT_TABLE, (FACT_SCHEMA.json(), ()))
+    schema, parts = star.tables.get(FACT_TABLE, (FACT_SCHEMA.json(), ()))
     tables[FACT_TABLE] = schema, (*parts, *wh.write_part(FACT_TABLE, facts.select(*FACT_COLUMNS), DATE.surrogate_key)[1])
-    wh.publish(tables, wh.star().mark, wh.star().tag)
+    wh.publish(tables, star.mark, star)
 
 
 def late_sales_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ units report emits changed keys, and the latest row per key is current.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,13 +26,11 @@ from forecourt.functions.columns import utc_date
 from forecourt.functions.csv_lines import parse_lines
 from forecourt.operators.pipeline import load_gold, load_marks, write_silver_batch
 from forecourt.operators.storage import Warehouse
-from forecourt.operators.watermarks import GOLD, LoadWindow, current_value, watermark_rows, window_filter
+from forecourt.operators.watermarks import GOLD, LoadWindow, current_value, window_filter
 from forecourt.plans.quality import sale_date
 from forecourt.schema import DROP_LINE_SCHEMA, SALES_COLUMNS, SALES_SCHEMA
 
 RECORD_COLUMNS = ["file_name", "line_no", *SALES_COLUMNS]
-#: The load log's stage that keeps where a stream began.
-STREAM = "stream"
 LATE_COLUMNS = ["file_name", "line_no", "Date_ID", "sale_date", "landed_at", "late_days"]
 
 
@@ -159,26 +158,28 @@ def upsert_gold_stream(rows: DataFrame, wh: Warehouse, checkpoint: str) -> Strea
     """Apply arriving staged rows to the gold star, one micro-batch at a time.
 
     The stream takes rows with a valid Date_ID above the gold mark at its first
-    start, which is kept in the load log; later micro-batches may bring more
+    start, which is kept in the checkpoint; later micro-batches may bring more
     rows of dates that earlier ones had. Each is enriched, upserted into the
-    four dimensions and merged into the fact, and the star is published with
-    the micro-batch's number, so a replayed one changes nothing.
+    four dimensions and merged into the fact. The star is published with the
+    number of the stream's last micro-batch, so a replayed one changes nothing.
+    Several streams, told apart by the id in their checkpoints, and other loads
+    can feed one warehouse.
     """
-    started = wh.read_log().where(F.col("stage") == STREAM).first()
-    lower = started["last_value"] if started else load_marks(wh).get(GOLD)
-    if not started:
-        wh.append_log(watermark_rows(wh.spark, wh.read_log(), [(STREAM, lower)]))
+    marked = f"{checkpoint}/gold_mark"
+    if not wh.fs.exists(marked):
+        wh.fs.create(marked, load_marks(wh).get(GOLD) or "")
+    lower = wh.fs.read(marked) or None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{STREAM}-{batch_id}"
-        if wh.star().tag == tag:
+        stream = json.loads(wh.fs.read(f"{checkpoint}/metadata"))["id"]
+        if wh.star().streams.get(stream, -1) >= batch_id:
             return
         batch = batch.persist()
         try:
             window = LoadWindow(lower, current_value(batch, above=lower))
             if not window.empty:
-                silver_rows = write_silver_batch(wh, window_filter(batch, window), tag)
-                load_gold(wh, silver_rows, max(window.upper, load_marks(wh).get(GOLD) or ""), tag)
+                silver_rows = write_silver_batch(wh, window_filter(batch, window), f"{stream}-{batch_id}")
+                load_gold(wh, silver_rows, window.upper, {stream: batch_id})
         finally:
             batch.unpersist()
 

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from forecourt.operators.pipeline import run_incremental_load
 from forecourt.operators.storage import Warehouse
 from forecourt.schema import DROP_LINE_SCHEMA, SALES_SCHEMA
 from forecourt.streaming import jobs
@@ -110,3 +112,30 @@ def test_stream_outputs_have_no_duplicate_batches(spark):
         ).awaitTermination()
     counts = spark.read.parquet(f"{root}/bronze").groupBy("file_name", "line_no").count()
     assert counts.where(F.col("count") > 1).count() == 0
+
+
+def test_two_streams_and_a_load_between_lose_nothing(spark):
+    root = tempfile.mkdtemp(prefix="forecourt-stream-")
+    wh = Warehouse(spark, root, namespace=root.rsplit("/", 1)[-1])
+
+    def sale(branch, revenue, date="DT00001"):
+        row = (branch, "D1", "A-M1", revenue, 1, date, 1, 1, 2020, "North", "Dealer", "A")
+        return spark.createDataFrame([row], SALES_SCHEMA).coalesce(1)
+
+    def run(name):
+        jobs.upsert_gold_stream(jobs.staging_stream(spark, f"{root}/{name}"), wh, f"{root}/{name}-checkpoint").awaitTermination()
+
+    sale("BR1", 1).write.parquet(f"{root}/one/drop=0")
+    sale("BR2", 2, "DT00002").write.parquet(f"{root}/two/drop=0")
+    run("one")
+    run("two")
+    run_incremental_load(wh, sale("BR3", 3, "DT00003"))
+    # The first stream's last micro-batch is replayed, as after a stop before Spark recorded its end.
+    for done in Path(f"{root}/one-checkpoint/commits").glob("*0*"):
+        done.unlink()
+    run("one")
+    sale("BR4", 4, "DT00004").write.parquet(f"{root}/one/drop=1")
+    run("one")
+    run("two")
+    assert sorted(r.Revenue for r in wh.read_gold("fact_sales").collect()) == [1, 2, 3, 4]
+    assert sorted(r.Revenue for r in wh.read_layer("silver").collect()) == [1, 2, 3, 4]
