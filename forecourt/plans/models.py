@@ -9,6 +9,8 @@ forecast extends each branch's monthly trend line.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,65 @@ def revenue_outlier_flags(spark: SparkSession, tables_dir: str, low: float = 0.5
     return scored.where((F.col("ratio") > high) | (F.col("ratio") < low))
 
 
+def cut_in_periods(values: np.ndarray, cost: float) -> list[tuple[int, int]]:
+    """Cut a series so that the squared distances from each period's mean, plus ``cost`` per period, are least.
+
+    Returns each period's first and last place. Equal totals go to fewer periods.
+    """
+    values = values - values.mean()
+    sums, squares = (np.r_[0.0, np.cumsum(v)] for v in (values, values**2))
+    best, periods, start = np.zeros(len(sums)), np.zeros(len(sums), int), np.zeros(len(sums), int)
+    for end in range(1, len(sums)):
+        n = end - np.arange(end)
+        spread = np.maximum(squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / n, 0)
+        total = best[:end] + spread + cost
+        equal = np.flatnonzero(total <= total.min() + 1e-12)
+        start[end] = equal[np.argmin(periods[equal])]
+        best[end], periods[end] = total[start[end]], periods[start[end]] + 1
+    cuts = []
+    end = len(values)
+    while end:
+        cuts.append((int(start[end]), end - 1))
+        end = start[end]
+    return cuts[::-1]
+
+
+def price_periods(rows: DataFrame, cost: float = 0.02) -> DataFrame:
+    """Per model, the periods between changes of its monthly price.
+
+    A month's price is the median revenue per unit of its sales; months without
+    sales are skipped. Prices are compared by their logarithm, and a further
+    period must save ``cost`` in squared distances.
+    """
+
+    def periods(months: pd.DataFrame) -> pd.DataFrame:
+        months = months.sort_values("month")
+        logs = np.log(months["price"].to_numpy())
+        cuts = cut_in_periods(logs, cost)
+        return pd.DataFrame(
+            {
+                "Model_ID": months["Model_ID"].iloc[0],
+                "first_month": [months["month"].iloc[a] for a, _ in cuts],
+                "last_month": [months["month"].iloc[b] for _, b in cuts],
+                "n_months": [b - a + 1 for a, b in cuts],
+                "price": [float(np.exp(logs[a : b + 1].mean())) for a, b in cuts],
+            }
+        )
+
+    used = rows.where(
+        F.col("Model_ID").isNotNull() & (F.col("Revenue") > 0) & (F.col("Units_Sold") >= 1)
+        & F.col("Year").between(1, 9999) & F.col("Month").between(1, 12)
+    )
+    month = F.make_date("Year", "Month", F.lit(1)).alias("month")
+    monthly = used.groupBy("Model_ID", month).agg(F.median(rev_per_unit()).alias("price"))
+    return monthly.groupBy("Model_ID").applyInPandas(periods, "Model_ID string, first_month date, last_month date, n_months int, price double")
+
+
+def model_price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months in which a model's price changed, and its price between changes."""
+    return price_periods(read_staging(spark, tables_dir))
+
+
 def approx_distinct_dealers_per_branch_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct dealers per (Branch_ID, Year) from HLL sketches; sales counted exactly."""
     return (

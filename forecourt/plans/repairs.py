@@ -1,4 +1,4 @@
-"""Repairs of the gold star: repeated members merged, skipped late sales added.
+"""Repairs of the gold star: repeated members merged, late sales added, bronze replayed, stopped runs finished.
 
 Each repair publishes the dimensions and the fact together, so a stop before
 that leaves the old star in place and a rerun starts over from it. A repair is
@@ -16,13 +16,15 @@ from forecourt.config import checkpoint_dir
 from forecourt.operators.dimensions import incoming_members, new_members
 from forecourt.operators.facts import batch_facts
 from forecourt.operators.keys import assign_dense_keys, next_key
-from forecourt.operators.pipeline import FACT_TABLE
+from forecourt.operators.pipeline import FACT_TABLE, load_gold, load_marks, write_silver_batch
 from forecourt.operators.storage import Warehouse
-from forecourt.operators.watermarks import GOLD, last_values
-from forecourt.plans.loads import open_warehouse
+from forecourt.operators.watermarks import BRONZE, GOLD, current_value, last_values
+from forecourt.plans.drift import dated
+from forecourt.plans.loads import open_warehouse, published_fact_with_ids
 from forecourt.plans.pending import skipped_late_rows
-from forecourt.schema import DATE, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, DimensionSpec, dimension_schema
-from forecourt.sources.tables import read_staging
+from forecourt.plans.reports import silver
+from forecourt.schema import DATE, DIMENSIONS, FACT_COLUMNS, FACT_SCHEMA, SALES_COLUMNS, DimensionSpec, dimension_schema
+from forecourt.sources.tables import read_bronze, read_staging
 
 
 def surplus_keys(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -85,6 +87,17 @@ def gold_star_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair_star(open_warehouse(spark, tables_dir, "repair", dims=DIMENSIONS, fact=True))
 
 
+def add_members(wh: Warehouse, rows: DataFrame, dims: dict[str, DataFrame]) -> dict[str, tuple]:
+    """The dimensions with the members that ``rows`` name and they lack; what ``publish`` takes. Stored members stay as they are."""
+    tables = {}
+    for s in DIMENSIONS:
+        stored = dims[s.name]
+        fresh = new_members(incoming_members(rows, s), stored, s)
+        keyed = assign_dense_keys(fresh, s.natural_key, next_key(stored, s.surrogate_key), s.surrogate_key)
+        tables[s.table] = wh.write_part(s.table, stored.unionByName(keyed.select(*s.columns)))
+    return tables
+
+
 def backfill_late_sales(wh: Warehouse, staging: DataFrame) -> None:
     """Add the sales that the gold mark skipped and whose members gold lacks.
 
@@ -98,12 +111,7 @@ def backfill_late_sales(wh: Warehouse, staging: DataFrame) -> None:
     late = skipped_late_rows(staging, last_values(wh.read_log()).get(GOLD), dims).drop("missing").checkpoint()
     if late.isEmpty():
         return
-    tables = {}
-    for s in DIMENSIONS:
-        stored = dims[s.name]
-        fresh = new_members(incoming_members(late, s), stored, s)
-        keyed = assign_dense_keys(fresh, s.natural_key, next_key(stored, s.surrogate_key), s.surrogate_key)
-        tables[s.table] = wh.write_part(s.table, stored.unionByName(keyed.select(*s.columns)))
+    tables = add_members(wh, late, dims)
     facts = batch_facts(late, {s.name: wh.read_parts(*tables[s.table]) for s in DIMENSIONS})
     schema, parts = star.tables.get(FACT_TABLE, (FACT_SCHEMA.json(), ()))
     tables[FACT_TABLE] = schema, (*parts, *wh.write_part(FACT_TABLE, facts.select(*FACT_COLUMNS), DATE.surrogate_key)[1])
@@ -115,3 +123,55 @@ def late_sales_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = open_warehouse(spark, tables_dir, "late-sales", dims=DIMENSIONS, fact=True)
     backfill_late_sales(wh, read_staging(spark, tables_dir))
     return wh.read_gold(FACT_TABLE, FACT_SCHEMA).select(*FACT_COLUMNS)
+
+
+def replay_bronze(wh: Warehouse, bronze: DataFrame, upper: str | None) -> None:
+    """Replace the facts of the dates that bronze holds, up to ``upper``, by facts made from bronze.
+
+    Stored members and their keys stay; parts of the fact without these dates
+    are listed again, not written. A second replay changes nothing.
+    """
+    checkpoint_dir(wh.spark)
+    star = wh.star()
+    covered = dated(bronze.agg(F.min("batch_id")).first()[0], upper)
+    rows = silver(bronze.where(covered).select(*SALES_COLUMNS)).checkpoint()
+    dims = {s.name: wh.read_gold(s.table, dimension_schema(s), star).select(*s.columns) for s in DIMENSIONS}
+    tables = add_members(wh, rows, dims)
+
+    key = DATE.surrogate_key
+    days = dims[DATE.name].where(covered & F.col(key).isNotNull()).select(key).distinct().checkpoint()
+    low, high = days.agg(F.min(key), F.max(key)).first()
+    schema, parts = star.tables.get(FACT_TABLE, (FACT_SCHEMA.json(), ()))
+    touched = tuple(p for p in parts if low is not None and p.touches(low, high))
+    kept = wh.read_parts(schema, touched).select(*FACT_COLUMNS).join(days, key, "left_anti").select(*FACT_COLUMNS)
+    facts = batch_facts(rows, {s.name: wh.read_parts(*tables[s.table]) for s in DIMENSIONS}).select(*FACT_COLUMNS)
+    new = [part for df in (kept, facts) for part in wh.write_part(FACT_TABLE, df, key)[1]]
+    tables[FACT_TABLE] = FACT_SCHEMA.json(), (*(p for p in parts if p not in touched), *new)
+    wh.publish(tables, star.mark, star)
+
+
+def fact_replay_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact after replaying the dates that the stored bronze layer holds."""
+    wh = open_warehouse(spark, tables_dir, "replay", dims=DIMENSIONS, fact=True)
+    replay_bronze(wh, read_bronze(spark, tables_dir), last_values(wh.read_log()).get(GOLD))
+    return wh.read_gold(FACT_TABLE, FACT_SCHEMA).select(*FACT_COLUMNS)
+
+
+def finish_stopped_run(wh: Warehouse, bronze: DataFrame) -> None:
+    """Take the batches that gold lacks from bronze to gold, without the source; then record bronze's mark for gold.
+
+    After a stop at any write a rerun starts over from the published star, and
+    a second recovery finds nothing to do.
+    """
+    marks = load_marks(wh)
+    lower, upper = marks.get(GOLD), marks.get(BRONZE) or current_value(bronze)
+    rows = bronze.where(dated(lower, upper)).select(*SALES_COLUMNS)
+    if upper is not None and not rows.isEmpty():
+        load_gold(wh, write_silver_batch(wh, rows, lower), upper)
+
+
+def stopped_run_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published fact with natural IDs after finishing a load that stopped after bronze."""
+    wh = open_warehouse(spark, tables_dir, "recovery", dims=DIMENSIONS, fact=True)
+    finish_stopped_run(wh, read_bronze(spark, tables_dir))
+    return published_fact_with_ids(wh)

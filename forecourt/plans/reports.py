@@ -135,8 +135,12 @@ def revenue_rollup_category_model(spark: SparkSession, tables_dir: str) -> DataF
         F.count(F.lit(1)).alias("n_sales"),
         F.sum("Revenue").alias("revenue"),
     )
-    level = F.when(F.col("__g") == 0, 2).when(F.col("__g") == 1, 1).otherwise(0)
-    return rolled.select(level.cast("int").alias("level"), "model_category", "Model_ID", "n_sales", "revenue")
+    level = F.when(F.col("__g") == 0, 2).otherwise(1)
+    groups = rolled.where("__g < 3").select(level.cast("int").alias("level"), "model_category", "Model_ID", "n_sales", "revenue")
+    # A table without rows has a total too, which a rollup leaves out.
+    none = F.lit(None).cast("string")
+    total = groups.where("level = 1").agg(F.coalesce(F.sum("n_sales"), F.lit(0)).alias("n_sales"), F.sum("revenue").alias("revenue"))
+    return groups.unionByName(total.select(F.lit(0).alias("level"), none.alias("model_category"), none.alias("Model_ID"), "n_sales", "revenue"))
 
 
 def dealers_per_branch_year(spark: SparkSession, tables_dir: str) -> DataFrame:

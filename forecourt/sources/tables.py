@@ -37,6 +37,16 @@ def read_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in SALES_SCHEMA.fields])
 
 
+def read_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored bronze layer: sales with the ``batch_id`` that brought them."""
+    return read_table(spark, tables_dir, "bronze_sales").select(*[F.col(f.name).cast(f.dataType) for f in SALES_SCHEMA.fields], "batch_id")
+
+
+def read_archive_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of archived CSV exports: ``file_name, line_no, line``."""
+    return read_table(spark, tables_dir, "sales_archive_lines").select("file_name", "line_no", "line")
+
+
 def read_gold_dimension(spark: SparkSession, tables_dir: str, dim_name: str) -> DataFrame:
     return read_table(spark, tables_dir, f"gold_dim_{dim_name}")
 

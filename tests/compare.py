@@ -12,6 +12,8 @@ import duckdb
 TABLES = [
     "car_sales_staging",
     "sales_drop_lines",
+    "bronze_sales",
+    "sales_archive_lines",
     "load_watermarks",
     "gold_dim_branch",
     "gold_dim_dealer",
