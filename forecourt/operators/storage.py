@@ -5,6 +5,7 @@ Layout under one root folder (any path Spark can write, e.g. object storage)::
     bronze/batch_id=<lower bound>/   raw rows, one partition per ingest batch
     silver/batch_id=<lower bound>/   enriched rows, one partition per batch
     gold/<table>/<id>/               parts of the gold tables
+    bucketed/<table>/                tables laid out for joins without a shuffle
     control/lists/<id>               which parts make up a version of the star
     control/star/v000001             the list of each published version
     control/watermarks/              the load log (Parquet, appended)
@@ -286,6 +287,16 @@ class Warehouse:
         stored = (star or self.star()).tables.get(table, (schema.json(), ()) if schema else None)
         return self.read_parts(*stored) if stored else None
 
+    # -- buckets -------------------------------------------------------------
+    def write_bucketed(self, table: str, df: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Store rows as a silver table in sorted buckets of ``key``; tables with equal buckets join without a shuffle."""
+        self.ensure_namespaces()
+        name = self.table_name("silver", table)
+        # One task per bucket writes one file for it.
+        dealt = df.repartition(buckets, key)
+        dealt.write.bucketBy(buckets, key).sortBy(key).option("path", f"{self.root}/bucketed/{table}").saveAsTable(name)
+        return self.spark.table(name)
+
     # -- bronze and silver ---------------------------------------------------
     def write_batch(self, layer: str, df: DataFrame, batch_id: str | None) -> None:
         """Replace one batch partition of bronze or silver."""

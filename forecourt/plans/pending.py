@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forecourt.config import new_run_dir
 from forecourt.functions.columns import is_valid_date_id, latest_value
 from forecourt.operators.dimensions import incoming_members, key_map, new_members
 from forecourt.operators.facts import lookup_keys
 from forecourt.operators.keys import assign_dense_keys, next_key
+from forecourt.operators.storage import Warehouse
 from forecourt.operators.watermarks import BRONZE, GOLD, LoadWindow, current_value, last_values, window_filter
 from forecourt.plans.gold import grain_repeats
 from forecourt.schema import BRANCH, DATE, DEALER, DIMENSIONS, FACT_KEYS, MODEL, SALES_COLUMNS
@@ -101,6 +103,16 @@ def fact_key_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def bucketed_dealer_key_lookup(spark: SparkSession, tables_dir: str, buckets: int = 64) -> DataFrame:
+    """Every staged sale with its dealer's stored key, looked up in buckets as for a dimension too large to broadcast."""
+    root = new_run_dir(spark, "bucketed")
+    wh = Warehouse(spark, root, namespace=root.rsplit("/", 1)[-1])
+    sales = read_staging(spark, tables_dir).select("Dealer_ID", "Date_ID", "Revenue", "Units_Sold")
+    keys = key_map(read_gold_dimension(spark, tables_dir, DEALER.name), DEALER)
+    sales = wh.write_bucketed("sales_by_dealer", sales, DEALER.natural_key, buckets)
+    return lookup_keys(sales, {DEALER.name: wh.write_bucketed("dealer_keys", keys, DEALER.natural_key, buckets)}, [DEALER])
+
+
 def fact_grain_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending sales sharing branch, dealer, date and model, which a four-key merge cannot tell apart."""
     _, rows = gold_window(spark, tables_dir)

@@ -1,3 +1,5 @@
+"""Expected results of the stream queries in plain SQL; see ``forecourt.plans.sql``."""
+
 from pathlib import Path
 
 from forecourt.plans import sql
