@@ -4,10 +4,10 @@ Words score positive and tags negative: a tag costs its penalty where it
 stands, and again on each word inside it. One linear scan finds the stretch
 with the largest sum. Penalties are learned from labelled pages, those that
 mark their content as one ``article`` or ``main`` element, by how much of the
-text inside each tag or class lies outside the content. Names that labelled
-pages don't have keep a prior. Elements around the content cost nothing, and
-asides within it, such as adverts, are left out without parting what stands
-before and after them.
+text inside each tag or class lies outside the content. Elements around the
+content cost nothing. Asides, such as menus and adverts, are known by their tag
+or a whole class name; they count nothing and are left out, so that they don't
+part what stands before and after them.
 """
 
 from __future__ import annotations
@@ -32,13 +32,13 @@ _TOKEN = regex.compile(
     | (?P<text>[^<]+|<)""",
     regex.X | regex.S | regex.I,
 )
-_NAMES = regex.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", regex.I)
+_NAMES = regex.compile(r"""(?<![\w-])(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", regex.I)
 _CONTENT = regex.compile(r"<(article|main)\b", regex.I)
 #: Elements without an end tag.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that don't interrupt the text around them.
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
-#: Elements, and parts of class names, that usually hold no main text.
+#: Tags, roles and class names that hold no main text.
 _ASIDE = set("ad ads advert advertisement aside banner breadcrumb breadcrumbs button comment comments consent cookie cookies footer form header menu nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe widget".split())
 #: An article's own header holds its title.
 _ASIDE_WITHIN = _ASIDE - {"header"}
@@ -47,6 +47,11 @@ _OUTSIDE = "outside"
 _PRIOR = 20
 
 
+def _aside(names: list[str], known: set[str]) -> bool:
+    """Whether a name is known, or made of known ones alone, such as ``cookie-banner``."""
+    return any(n in known or known.issuperset(regex.split("[-_]+", n)) for n in names)
+
+
 def _walk(html: str) -> Iterator[tuple[str, list[str], str]]:
     """The page's parts in order: ("open" or "close", names, tag) and ("text", [], text)."""
     stack: list[tuple[str, list[str]]] = []
@@ -71,7 +76,7 @@ def _walk(html: str) -> Iterator[tuple[str, list[str], str]]:
                     depth[tag] -= 1
                     yield "close", stack.pop()[1], tag
                 values = "".join(" " + "".join(v) for v in _NAMES.findall(m["attributes"])) if m["attributes"] else ""
-                names = list(dict.fromkeys([tag, *regex.findall(r"[a-z]+", values.lower())]))
+                names = list(dict.fromkeys([tag, *values.lower().split()]))
                 stack.append((tag, names))
                 depth[tag] += 1
                 yield "open", names, tag
@@ -84,22 +89,34 @@ def _content(html: str) -> str | None:
 
 
 def _around(html: str, label: str | None) -> set[int]:
-    """Which elements, counted as they open, the content element stands in."""
+    """Which elements, counted as they open, hold the content: all around a marked one, else forms with most of the page's words."""
+    if label is None and "<form" not in html.lower():
+        return set()
     stack: list[int] = []
-    opened = 0
-    for kind, _, part in _walk(html) if label else ():
+    forms: dict[int, int] = {}
+    opened = words = 0
+    for kind, _, part in _walk(html):
         if kind == "open":
             if part == label:
                 return set(stack)
             stack.append(opened)
+            if part == "form":
+                forms[opened] = -words
             opened += 1
         elif kind == "close":
+            if part == "form":
+                forms[stack[-1]] += words
             stack.pop()
-    return set()
+        else:
+            words += len(part.split())
+    for i in stack:  # never closed
+        if i in forms:
+            forms[i] += words
+    return {i for i, n in forms.items() if 2 * n > words}
 
 
 def _placed(html: str, label: str | None) -> Iterator[tuple[str, list[str], str, str]]:
-    """The page's parts, each with its place: "content", "aside" (within the content) or "outside".
+    """The page's parts, each with its place: "content", "aside" (within the content or not) or "outside".
 
     The page's root and the elements around the content have no names.
     """
@@ -112,7 +129,7 @@ def _placed(html: str, label: str | None) -> Iterator[tuple[str, list[str], str,
             opened += 1
             if part == label:
                 content = len(stack)
-            elif content and not aside and not _ASIDE_WITHIN.isdisjoint(names):
+            elif not aside and _aside(stack[-1], _ASIDE_WITHIN if content else _ASIDE):
                 aside = len(stack)
         place = "aside" if aside else "content" if content else "outside"
         if kind == "text":
@@ -136,36 +153,42 @@ def count_names(html: str, inside: Counter[str], outside: Counter[str]) -> None:
         elif kind == "close":
             names.subtract(own)
         elif n := len(part.split()):
-            into = inside if place == "content" else outside
-            under = [k for k, v in names.items() if v and (place != "aside" or k in _ASIDE_WITHIN)]
-            for name in under + ([_OUTSIDE] if place == "outside" else []):
-                into[name] += n
+            if place != "aside":  # else the aside alone is why
+                into = inside if place == "content" else outside
+                for name in [k for k, v in names.items() if v] + ([_OUTSIDE] if place == "outside" else []):
+                    into[name] += n
+
+
+def best_region(scores: list[float]) -> tuple[int, int]:
+    """Where the stretch with the largest sum above 0 begins and ends; the first of equal ones."""
+    best, total, start, region = 0.0, 0.0, 0, (0, 0)
+    for i, score in enumerate(scores, 1):
+        total += score
+        if total <= 0:
+            total, start = 0.0, i
+        elif total > best:
+            best, region = total, (start, i)
+    return region
 
 
 def main_text(html: str, penalties: dict[str, float]) -> str:
     """The text of the page's best region, each block's white space as one space; "" if no word scores."""
     marked = _content(html)
     parts: list[str] = []
-    best, total, start, region = 0.0, 0.0, 0, (0, 0)
+    scores: list[float] = []
     charge = 0.0
     outside = penalties[_OUTSIDE] if marked else 0.0
     for kind, names, part, place in _placed(html, marked):
-        if kind != "text":
-            if place == "outside":
-                cost = sum(penalties.get(n, 0.0) for n in names)
-                charge += cost if kind == "open" else -cost
-                total -= cost
-            if part not in _INLINE:
-                parts.append(" ")
-        else:
+        if kind == "text":
             worth = {"content": 1.0, "aside": 0.0}.get(place, 1 - charge - outside)
-            total += worth * len(part.split())
+            scores.append(worth * len(part.split()))
             parts.append(part if worth > 0 else " ")
-        if total <= 0:
-            total, start = 0.0, len(parts)
-        elif total > best:
-            best, region = total, (start, len(parts))
-    return " ".join(unescape("".join(parts[slice(*region)])).split())
+        else:
+            cost = sum(penalties.get(n, 0.0) for n in names) if place == "outside" else 0.0
+            charge += cost if kind == "open" else -cost
+            scores.append(-cost)
+            parts.append("" if part in _INLINE else " ")
+    return " ".join(unescape("".join(parts[slice(*best_region(scores))])).split())
 
 
 def learn_penalties(pages: DataFrame, sample: int = 5000) -> dict[str, float]:
@@ -184,9 +207,9 @@ def learn_penalties(pages: DataFrame, sample: int = 5000) -> dict[str, float]:
 
     chosen = labelled.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     counts = chosen.mapInArrow(run, "name string, inside long, outside long").groupBy("name").agg(F.sum("inside"), F.sum("outside")).where(F.col("sum(inside)") + F.col("sum(outside)") >= _PRIOR)
-    found = {name: 2.0 * _PRIOR / (_PRIOR + 1) for name in [*_ASIDE, _OUTSIDE]}
+    found = {_OUTSIDE: 2.0 * _PRIOR / (_PRIOR + 1)}
     for name, inside, outside in counts.collect():
-        share = (outside + _PRIOR * (name in _ASIDE)) / (inside + outside + _PRIOR)
+        share = outside / (inside + outside + _PRIOR)
         found[name] = 2 * share if share > 0.5 else 0.0
     return found
 

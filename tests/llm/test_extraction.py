@@ -1,4 +1,6 @@
-from forecourt.llm.extraction import extract, learn_penalties
+import random
+
+from forecourt.llm.extraction import best_region, extract, learn_penalties, main_text
 
 WORDS = "several words of invented prose in a row "
 
@@ -46,3 +48,20 @@ def test_long_asides_do_not_part_the_article(table):
 def test_empty_table(table):
     none = table([], "page_id long, html string")
     assert extract(none, learn_penalties(none)).count() == 0
+
+
+def test_names_that_only_begin_like_an_aside_keep_their_text():
+    penalties = {"outside": 2.0}
+    article = "<article><h2 id='related-work'>Head</h2><section id='form-of-government'><p>One</p></section><p class='social-history'>Two</p></article>"
+    assert main_text(article, penalties) == "Head One Two"
+    assert main_text(f"<div class='menu-history'><p>{WORDS}</p></div>", penalties) == WORDS.strip()
+    assert main_text(f"<nav>Menu</nav><p>Start</p><div class='cookie-banner'>{WORDS * 9}</div><ul><li>One</ul><p>End</p>", penalties) == "Start One End"
+    assert main_text(f"<form id='page'><div class='menu'>Menu</div><p>{WORDS}</p><form>Name</form><p>End</p></form>", penalties).startswith(WORDS)
+
+
+def test_best_region_matches_trying_every_start_and_end():
+    rng = random.Random(4)
+    for _ in range(300):
+        scores = [rng.choice([-3, -1, 0, 1, 2]) for _ in range(rng.randint(0, 12))]
+        a, b = best_region(scores)
+        assert sum(scores[a:b]) == max(sum(scores[i:j]) for i in range(len(scores) + 1) for j in range(i, len(scores) + 1))
