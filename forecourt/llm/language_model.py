@@ -1,8 +1,9 @@
 """Score texts by a bigram model with interpolated modified Kneser-Ney smoothing.
 
 One pass counts every word pair of the training texts: tasks pre-aggregate
-their pairs, a shuffle brings each first word's pairs together, and a second
-one each second word's. The merged counts are written as sorted arrays of
+their pairs, a shuffle brings equal pairs together, and a second one adds up
+each word's totals. Pairs are dealt by both words, so those of a very frequent
+word lie in many shards. The merged counts are written as sorted arrays of
 64-bit hashes, in shards, to a folder that all workers share. Scoring tasks
 map these files into memory and look up their texts' pairs in sorted order,
 so a task reads what it needs and holds no model of its own.
@@ -21,17 +22,21 @@ from pyspark.sql import functions as F
 
 from forecourt.config import new_run_dir
 from forecourt.llm.arrays import map_arrays, write_arrays
-from forecourt.llm.text import SPACED, mixed, pieces, whole_groups, words
+from forecourt.llm.text import SPACED, each_group, mixed, pieces, words
 from forecourt.sources.tables import read_table
 
 _START, _END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 #: Word pairs a task gathers before it merges and passes them on.
 _GATHER = 6_000_000
-_RUNS = "shard int, first binary, second binary, n binary, file string, counts array<long>"
+_RUNS = "kind string, shard int, arrays array<binary>, file string, counts array<long>"
 #: Arrays of a shard's file, in order: pairs by hash; first words; second words.
 _PAIRS = (("key", "<u8"), ("n", "<u4"))
 _FIRST = (("key", "<u8"), ("tokens", "<u8"), ("once", "<u4"), ("twice", "<u4"), ("more", "<u4"))
 _SECOND = (("key", "<u8"), ("tokens", "<u8"), ("kinds", "<u4"))
+#: Arrays of a run that is still to be merged.
+_MERGED = {"pairs": (("first", "<u8"), ("second", "<u8"), ("n", "<u4")), "first": _FIRST, "second": _SECOND}
+#: The bits of a byte, each with a free one before it.
+_SPREAD = np.array([sum((i >> b & 1) << 2 * b for b in range(8)) for i in range(256)], dtype=np.uint64)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,8 +53,10 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A pair's hash, with the first word's top 16 bits on top: shards of first words are ranges of pairs."""
-    return (first & np.uint64(0xFFFF << 48)) | (mixed(first * np.uint64(0x9E3779B97F4A7C15) + second) >> np.uint64(16))
+    """A pair's hash. Its top bits come from both words in turn: shards are ranges of pairs, and 2 ** 2n of them cut a word's pairs in 2 ** n."""
+    top = np.uint64(56)
+    shard = _SPREAD[first >> top] << np.uint64(1) | _SPREAD[second >> top]
+    return shard << np.uint64(48) | (mixed(first * np.uint64(0x9E3779B97F4A7C15) + second) >> np.uint64(16))
 
 
 def _merged(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -66,13 +73,14 @@ def _cuts(keys: np.ndarray, shards: int) -> np.ndarray:
     return np.r_[0, np.searchsorted(keys, np.array([i * step << 48 for i in range(1, shards)], dtype=np.uint64)), len(keys)]
 
 
-def _row(shard: int, first=b"", second=b"", n=b"", file=None, counts=None) -> dict:
-    return {"shard": shard, "first": first, "second": second, "n": n, "file": file, "counts": counts}
+def _row(kind: str, shard: int, arrays: list[np.ndarray] = (), file: str | None = None, counts: list[int] | None = None) -> dict:
+    packed = [a.astype(dtype).tobytes() for a, (_, dtype) in zip(arrays, _MERGED[kind])]
+    return {"kind": kind, "shard": int(shard), "arrays": packed, "file": file, "counts": counts}
 
 
 def _batch(rows: list[dict]) -> pa.RecordBatch:
-    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.string(), pa.list_(pa.int64())]
-    return pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(_row(0), kinds))))
+    kinds = [pa.string(), pa.int32(), pa.list_(pa.binary()), pa.string(), pa.list_(pa.int64())]
+    return pa.RecordBatch.from_pylist(rows, pa.schema(list(zip(("kind", "shard", "arrays", "file", "counts"), kinds))))
 
 
 def _discounts(of: np.ndarray) -> np.ndarray:
@@ -143,7 +151,7 @@ class BigramModel:
 
 
 def _gathered(shards: int):
-    """Count a task's word pairs: sorted runs for every shard of first words."""
+    """Count a task's word pairs: a run for every shard."""
 
     def merge(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         first, second, n = (np.concatenate(c) for c in zip(*held))
@@ -153,7 +161,7 @@ def _gathered(shards: int):
             part = slice(cuts[i], cuts[i + 1])
             order = np.argsort(first[at[part]], kind="stable")  # equal first words together compress well
             own = at[part][order]
-            yield _batch([_row(int(i), first[own].tobytes(), second[own].tobytes(), n[part][order].astype("<u4").tobytes())])
+            yield _batch([_row("pairs", i, [first[own], second[own], n[part][order]])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -170,47 +178,47 @@ def _gathered(shards: int):
     return run
 
 
-def _joined(table: pa.Table) -> tuple[list[np.ndarray], list[dict]]:
-    """A shard's runs as three arrays, and its rows that only pass through."""
-    runs = [r for r in table.to_pylist() if r["file"] is None]
-    arrays = [np.frombuffer(b"".join(r[c] for r in runs), kind) for c, kind in (("first", "<u8"), ("second", "<u8"), ("n", "<u4"))]
-    return arrays, [r for r in table.to_pylist() if r["file"] is not None]
+def _joined(rows: list[dict], kind: str) -> list[np.ndarray]:
+    """The arrays of all runs of a kind, one after another."""
+    runs = [r["arrays"] for r in rows if r["kind"] == kind and r["file"] is None]
+    return [np.frombuffer(b"".join(r[i] for r in runs), dtype) for i, (_, dtype) in enumerate(_MERGED[kind])]
 
 
-def _by_first(folder: str, shards: int):
-    """Merge the pairs of a shard of first words, write them, and pass on runs for the second words."""
+def _by_pair(folder: str, shards: int):
+    """Merge a shard of pairs and write it; pass on runs of its words' totals."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["shard"]):
-            shard = table.column("shard")[0].as_py()
-            (first, second, n), _ = _joined(table)
+        for table in each_group(batches, "shard"):
+            first, second, n = _joined(table.to_pylist(), "pairs")
             keys, at, (n,) = _merged(_pair(first, second), n)
-            first, second = first[at], second[at]
-            pairs = write_arrays(folder, [keys, n.astype("<u4")])
-            words, _, sums = _merged(first, n, n == 1, n == 2, n > 2)
-            file = write_arrays(folder, [words, sums[0].astype("<u8"), *(s.astype("<u4") for s in sums[1:])])
-            rows = [_row(shard, file=f"{pairs} {file}", counts=[len(keys), *_few(n).tolist()])]
-            words, _, (tokens, kinds) = _merged(second, n, np.ones(len(n), np.int64))
-            cuts = _cuts(words, shards)
-            for i in np.flatnonzero(np.diff(cuts)):
-                part = slice(cuts[i], cuts[i + 1])
-                rows.append(_row(int(i), words[part].tobytes(), tokens[part].astype("<u8").tobytes(), kinds[part].astype("<u4").tobytes()))
+            file = write_arrays(folder, [keys, n.astype("<u4")])
+            rows = [_row("pairs", table.column("shard")[0].as_py(), file=file, counts=[len(keys), *_few(n).tolist()])]
+            for kind, words, counts in (("first", first[at], (n, n == 1, n == 2, n > 2)), ("second", second[at], (n, np.ones(len(n), np.int64)))):
+                words, _, sums = _merged(words, *counts)
+                cuts = _cuts(words, shards)
+                rows += [_row(kind, i, [a[cuts[i] : cuts[i + 1]] for a in (words, *sums)]) for i in np.flatnonzero(np.diff(cuts))]
             yield _batch(rows)
 
     return run
 
 
-def _by_second(folder: str):
-    """Merge a shard of second words and write it; files of the first words pass through."""
+def _by_word(folder: str):
+    """Merge a shard of words' totals and write it; files of pairs pass through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["shard"]):
-            shard = table.column("shard")[0].as_py()
-            (words, tokens, kinds), rows = _joined(table)
-            keys, _, (tokens, kinds) = _merged(words, tokens, kinds)
-            file = write_arrays(folder, [keys, tokens.astype("<u8"), kinds.astype("<u4")])
-            classes = [int((kinds == 1).sum()), int((kinds == 2).sum()), int((kinds > 2).sum())]
-            rows.append(_row(shard, file=file, counts=[int(tokens.sum()), len(keys), *_few(kinds).tolist(), *classes]))
+        for table in each_group(batches, "shard"):
+            found = table.to_pylist()
+            rows = [r for r in found if r["file"] is not None]
+            for kind, layout in (("first", _FIRST), ("second", _SECOND)):
+                keys, *counts = _joined(found, kind)
+                keys, _, sums = _merged(keys, *counts)
+                file = write_arrays(folder, [keys, *(s.astype(dtype) for s, (_, dtype) in zip(sums, layout[1:]))])
+                totals = []
+                if kind == "second":
+                    tokens, kinds = sums
+                    classes = [int((kinds == 1).sum()), int((kinds == 2).sum()), int((kinds > 2).sum())]
+                    totals = [int(tokens.sum()), len(keys), *_few(kinds).tolist(), *classes]
+                rows.append(_row(kind, found[0]["shard"], file=file, counts=totals))
             yield _batch(rows)
 
     return run
@@ -227,19 +235,18 @@ def fit(documents: DataFrame, shards: int | None = None) -> BigramModel:
     shards = shards or 1 << min(16, max(4, (texts.count() // 4096).bit_length()))
     folder = new_run_dir(documents.sparkSession, "language-model")
     counted = texts.mapInArrow(_gathered(shards), _RUNS)
-    for merge in (_by_first(folder, shards), _by_second(folder)):
+    for merge in (_by_pair(folder, shards), _by_word(folder)):
         counted = counted.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(merge, _RUNS)
     empty = write_arrays(folder, [np.zeros(0, np.uint64)])
-    pairs, first, second = ([empty] * shards for _ in range(3))
+    files = {kind: [empty] * shards for kind in _MERGED}
     totals, kinds = np.zeros(9, np.int64), np.zeros(5, np.int64)
-    for r in counted.select("shard", "file", "counts").collect():
-        if " " in r["file"]:
-            pairs[r["shard"]], first[r["shard"]] = r["file"].split()
+    for r in counted.select("kind", "shard", "file", "counts").collect():
+        files[r["kind"]][r["shard"]] = r["file"]
+        if r["kind"] == "pairs":
             kinds += np.array(r["counts"])
-        else:
-            second[r["shard"]] = r["file"]
+        elif r["kind"] == "second":
             totals += np.array(r["counts"])
-    return BigramModel(folder, pairs, first, second, int(totals[0]), int(totals[1]), int(kinds[0]), kinds[1:], totals[2:6], totals[6:])
+    return BigramModel(folder, *files.values(), int(totals[0]), int(totals[1]), int(kinds[0]), kinds[1:], totals[2:6], totals[6:])
 
 
 def score(documents: DataFrame, model: BigramModel) -> DataFrame:

@@ -45,7 +45,7 @@ def test_scores_match_plain_counts(table, invented, monkeypatch):
     chance, words = _plain(texts)
     total = sum(words.values())
     assert sum(chance(next(iter(words)), w) for w in [*words, "unknown"]) == pytest.approx(1)
-    for shards in (1, 16):
+    for shards in (1, 16, 256):
         model = fit(docs, shards)
         rows = [*score(docs, model).collect(), *score(table([(i + len(texts), t) for i, t in enumerate(new)], "doc_id long, text string"), model).collect()]
         assert len(rows) == len(texts) + 3
@@ -61,3 +61,11 @@ def test_nothing_to_learn_from(table):
     rows = score(table([(1, "a b")], "doc_id long, text string"), fit(none)).collect()
     assert (rows[0].n_tokens, rows[0].n_known) == (3, 0) and np.isfinite(rows[0].score)
     assert score(none, fit(none)).count() == 0
+
+
+def test_pairs_of_a_very_frequent_word_lie_in_many_shards():
+    words = np.random.default_rng(0).integers(0, 1 << 64, 200_000, dtype=np.uint64, endpoint=False)
+    first = np.where(np.arange(len(words)) % 2, words[0], words[::-1])  # one word before half of all others
+    keys = np.sort(language_model._pair(first, words))
+    for shards, share in ((64, 0.1), (1024, 0.03)):
+        assert np.diff(language_model._cuts(keys, shards)).max() < share * len(keys)
