@@ -15,16 +15,23 @@ from forecourt.llm import bpe, decontamination, language, simhash, toxicity
 from forecourt.sources.tables import read_table
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but ``text`` renamed, so that none has the name of a result."""
+    return docs.toDF(*[c if c == "text" else f"{c} of the document" for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that aren't more likely toxic than not."""
     scorer = toxicity.fit(docs, read_table(spark, tables_dir, "labels"), F.lit(True))
-    return toxicity.score(docs, scorer).where(F.col("predicted") == 0).select(docs.columns)
+    own = _apart(docs)
+    return toxicity.score(own, scorer).where(F.col("predicted") == 0).select(own.columns).toDF(*docs.columns)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that are in one of the languages learned from ``lang``."""
-    found = language.identify(docs, language.fit(docs, F.lit(True)))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    """Keep documents that have a language: those without a letter go."""
+    own = _apart(docs)
+    found = language.identify(own, language.fit(docs, F.lit(True)))
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(own.columns).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

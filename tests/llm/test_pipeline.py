@@ -34,3 +34,11 @@ def test_one_document_of_each_group_stays(spark, invented):
     kept = [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert 7 not in kept and 9 not in kept and None in kept
     assert sorted(i for i in kept if i is not None) == sorted(groups)
+
+
+def test_columns_named_like_results_stay_as_they_are(spark, sf0001):
+    docs = read_table(spark, sf0001, "documents").selectExpr("*", "7 AS score", "'x' AS predicted", "'y' AS evidence", "'z' AS lang_pred")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_unknown_language):
+        kept = stage(spark, docs, sf0001)
+        assert kept.columns == docs.columns
+        assert [tuple(r) for r in kept.select("score", "predicted", "evidence", "lang_pred").distinct().collect()] == [(7, "x", "y", "z")]
