@@ -1,10 +1,12 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
 A table turns every unit vector by three rounds of random sign flips and a
-fast Hadamard transform, and puts it into the bucket of the signed axis it
-lies nearest to. Near vectors often share a bucket; a query also probes the
-buckets of its next nearest axes, in several tables. All vectors found are
-ranked by their exact cosine.
+fast Hadamard transform, and finds the signed axis it lies nearest to. A second
+turn adds one of a few more axes, the more the larger the table is; both make up
+the bucket. Near vectors often share a bucket; a query also probes the buckets
+of its next nearest axes, in several tables. All vectors found are ranked by
+their exact cosine. Comparisons per query grow with about the 3/4th power of the
+table.
 
 Vectors travel in blocks, one for each bucket and Arrow batch, so the join
 pairs blocks and numpy compares their members; no row per pair is made.
@@ -29,16 +31,27 @@ _FOUND = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class Polytopes:
-    """``tables`` independent hash tables of 2 * (padded dimensions) buckets each."""
+    """``tables`` independent hash tables of 2 * (padded dimensions) buckets each, cut by 2 * ``axes`` more if there are several."""
 
     tables: int
     seed: int = 0
+    axes: int = 1
+
+    @staticmethod
+    def suited(vectors: int, tables: int, seed: int) -> Polytopes:
+        """More axes for larger tables."""
+        return Polytopes(tables, seed, 1 << max(0, round(np.log2(max(1, vectors)) / 2 - 6)))
+
+    @property
+    def probes(self) -> int:
+        """Buckets that a query looks into, in each table."""
+        return round(16 * self.axes**0.5)
 
     def turned(self, unit: np.ndarray) -> Iterator[np.ndarray]:
-        """The vectors as each table sees them."""
+        """The vectors after each turn."""
         size = 1 << max(0, (unit.shape[1] - 1).bit_length())
         padded = np.pad(unit, ((0, 0), (0, size - unit.shape[1])))
-        signs = np.random.default_rng(self.seed).choice([-1.0, 1.0], (self.tables, 3, size))
+        signs = np.random.default_rng(self.seed).choice([-1.0, 1.0], (self.tables * (1 + (self.axes > 1)), 3, size))
         for flips in signs:
             turned = padded
             for flip in flips:
@@ -53,9 +66,19 @@ class Polytopes:
 
     def buckets(self, unit: np.ndarray, probes: int) -> Iterator[np.ndarray]:
         """For each table, the ``probes`` buckets nearest to each vector, nearest first."""
-        for turned in self.turned(unit):
-            both = np.concatenate([turned, -turned], axis=1)
-            yield np.argsort(-both, axis=1, kind="stable")[:, :probes]
+        turns = self.turned(unit)
+        for turned in turns:
+            parts = [turned, next(turns)[:, : self.axes]] if self.axes > 1 else [turned]
+            axes = [np.concatenate([p, -p], axis=1) for p in parts]
+            near = [np.argsort(-a, axis=1, kind="stable")[:, :probes] for a in axes]
+            if self.axes == 1:
+                yield near[0]
+                continue
+            # How much farther each axis is than the nearest; pairs of axes go by the sum of squares.
+            miss = [(np.take_along_axis(a, n[:, :1], 1) - np.take_along_axis(a, n, 1)) ** 2 for a, n in zip(axes, near)]
+            both = (near[0][:, :, None] * axes[1].shape[1] + near[1][:, None]).reshape(len(unit), -1)
+            order = np.argsort((miss[0][:, :, None] + miss[1][:, None]).reshape(len(unit), -1), axis=1, kind="stable")[:, :probes]
+            yield np.take_along_axis(both, order, 1)
 
 
 def _valid(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -105,7 +128,8 @@ def _blocks(hashes: Polytopes, probes: int | None, keep: int = 0) -> Callable[[I
                 ids, vectors = ids[kept], vectors[kept]
             unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
             rows: list[tuple[int, int, bytes, bytes]] = []
-            for part, near in enumerate(hashes.buckets(unit, probes or 2 << 30)):
+            few = [list(hashes.buckets(unit[i : i + 512], probes or 2 << 30)) for i in range(0, len(unit), 512)]
+            for part, near in enumerate(np.concatenate(b) for b in zip(*few)):
                 member = np.repeat(np.arange(len(ids)), near.shape[1])
                 order = np.argsort(near.ravel(), kind="stable")
                 bucket, member = near.ravel()[order], member[order]
@@ -169,7 +193,7 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, hashes: Polytopes, p
     return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 8, probes: int = 16, seed: int = 0) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 8, seed: int = 0) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors found for each query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; rows where ``is_query``
@@ -181,8 +205,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, tables: int = 8, p
     checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     queries = vectors.where(is_query).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    hashes = Polytopes(tables, seed)
-    found = _search(queries, rows, k, hashes, probes).checkpoint()
+    hashes = Polytopes.suited(rows.count(), tables, seed)
+    found = _search(queries, rows, k, hashes, hashes.probes).checkpoint()
     full = found.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
     short = queries.join(full, "vec_id", "left_anti")
     rest = _search(short, rows, k, Polytopes(1, seed), None)

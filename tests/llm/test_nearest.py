@@ -1,7 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from forecourt.llm.nearest import _cosines, nearest
+from forecourt.llm.nearest import Polytopes, _cosines, nearest
 
 
 def _exact(ids, vectors, query, k=5):
@@ -66,3 +66,23 @@ def test_cosines_do_not_depend_on_the_block():
     whole = _cosines(vectors, vectors)
     assert np.abs(whole - unit @ unit.T).max() < 1e-13
     assert all((_cosines(vectors[i : i + n], vectors[j : j + m]) == whole[i : i + n, j : j + m]).all() for i, n, j, m in [(0, 1, 5, 1), (7, 3, 90, 77), (200, 190, 11, 5)])
+
+
+def test_larger_tables_are_searched_in_smaller_part():
+    rng = np.random.default_rng(6)
+    shares = []
+    for n in (4_000, 16_000, 64_000):
+        vectors = rng.normal(size=(n, 64)) + rng.normal(size=(n // 20, 64))[rng.integers(0, n // 20, n)]
+        unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+        hashes = Polytopes.suited(n, 8, 0)
+        compared, found = 0, np.zeros((50, n), dtype=bool)
+        for stored, probed in zip(hashes.buckets(unit, 1), hashes.buckets(unit[:50], hashes.probes)):
+            hit = np.stack([np.isin(stored[:, 0], p) for p in probed])
+            compared += hit.sum()
+            found |= hit
+        cosines = unit[:50] @ unit.T
+        cosines[np.arange(50), np.arange(50)] = -1
+        nearest_five = np.argsort(-cosines, axis=1)[:, :5]
+        assert np.take_along_axis(found, nearest_five, 1).mean() >= 0.9
+        shares.append(compared / 50 / n)
+    assert shares[2] < shares[1] < shares[0] and shares[2] < 0.3
