@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.config import checkpoint_dir
+from forecourt.config import checkpoint_dir, new_run_dir
+from forecourt.llm.arrays import Shared
 from forecourt.llm.text import ALPHANUMERIC, pieces, words
 from forecourt.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 @dataclass
-class Terms:
+class Terms(Shared):
     """The words texts are compared by, as sorted hashes with their weights."""
 
     hashes: np.ndarray
@@ -65,7 +66,7 @@ class Terms:
             yield int(text[a]), term[a:b].astype(np.int32).tobytes(), np.round(unit, 6).astype(np.float32).tobytes()
 
 
-class Examples:
+class Examples(Shared):
     """Labelled vectors in a block-max inverted index. Equal vectors are one example with a count."""
 
     def __init__(self, vectors: list[tuple[bytes, bytes]], total: np.ndarray, toxic: np.ndarray, ids: np.ndarray, terms: int):
@@ -174,20 +175,20 @@ def _terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.uint64)[order], (_LEAST + np.clip(surprise / _TELLING, 0, 1))[order]
 
 
-def _idf(documents: DataFrame, hashes: np.ndarray) -> np.ndarray:
+def _idf(documents: DataFrame, hashes: np.ndarray, folder: str) -> np.ndarray:
     """Inverse document frequency of each term over all documents."""
-    terms = Terms(hashes, np.ones(len(hashes)))
+    terms, n = Terms(hashes, np.zeros(0)).share(folder), len(hashes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        df, rows = np.zeros(len(hashes) + 1, np.int64), 0
+        df = np.zeros(n + 1, np.int64)
         for batch in pieces(batches, "text"):
-            df[:-1] += np.bincount(terms.counts(batch.column("text"))[1], minlength=len(hashes))
+            df[:-1] += np.bincount(terms.counts(batch.column("text"))[1], minlength=n)
             df[-1] += batch.num_rows
         found = np.flatnonzero(df)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(df[found])], ["term", "df"])
 
     found = documents.select(F.col("text").cast("string")).mapInArrow(run, "term long, df long").groupBy("term").agg(F.sum("df").alias("df")).toArrow()
-    df = np.zeros(len(hashes) + 1)
+    df = np.zeros(n + 1)
     df[found.column("term").to_numpy()] = found.column("df").to_numpy()
     return np.log((1 + df[-1]) / (1 + df[:-1])) + 1
 
@@ -211,7 +212,8 @@ def fit(documents: DataFrame, labels: DataFrame, learn: Column, sample: int = 20
         .checkpoint()
     )
     hashes, kept = _terms(examples)
-    vocabulary = Terms(hashes, _idf(documents, hashes) * kept if len(hashes) else kept)
+    folder = new_run_dir(documents.sparkSession, "toxicity")
+    vocabulary = Terms(hashes, _idf(documents, hashes, folder) * kept if len(hashes) else kept).share(folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -228,7 +230,7 @@ def fit(documents: DataFrame, labels: DataFrame, learn: Column, sample: int = 20
     none = equal[equal["terms"].map(len) == 0]
     some = equal[equal["terms"].map(len) > 0]
     without = float((none["toxic"].sum() + 0.5) / (none["n"].sum() + 2)) if len(equal) else 0.0
-    index = Examples(list(zip(some["terms"], some["weights"])), *(some[c].to_numpy() for c in ("n", "toxic", "doc_id")), len(hashes)) if len(some) else None
+    index = Examples(list(zip(some["terms"], some["weights"])), *(some[c].to_numpy() for c in ("n", "toxic", "doc_id")), len(hashes)).share(folder) if len(some) else None
     return Scorer(vocabulary, index, without, neighbours)
 
 
