@@ -44,24 +44,3 @@ def map_arrays(folder: str, name: str, layout: tuple[tuple[str, str], ...]) -> d
         out[key] = data[at : at + size].view(kind)
         at += size
     return out
-
-
-class Shared:
-    """An object whose arrays, once shared, reach tasks as files in a common folder instead of copies."""
-
-    _folder: str | None = None
-
-    def share(self, folder: str) -> Shared:
-        arrays = {k: v for k, v in vars(self).items() if isinstance(v, np.ndarray)}
-        self._files = {k: (write_arrays(folder, [v]), v.dtype.str) for k, v in arrays.items()}
-        self._folder = folder
-        return self
-
-    def __getstate__(self) -> dict:
-        return {k: v for k, v in vars(self).items() if self._folder is None or k not in self._files}
-
-    def __setstate__(self, state: dict) -> None:
-        vars(self).update(state)
-        if self._folder is not None:
-            for name, (file, kind) in self._files.items():
-                setattr(self, name, np.asarray(map_arrays(self._folder, file, ((name, kind),))[name]))

@@ -1,16 +1,16 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts are compared by the cosine of their TF-IDF weights on all words that the
-examples have. A word weighs more the further its share of toxic examples is
-from the average, but none weighs nothing, so every example is nearest to
-itself. The examples lie in an inverted index cut into blocks, with the largest
-weight of each term in each block that has it: the sum of those bounds every
-cosine in the block, so blocks that can't hold a nearer example are skipped and
-the result stays exact. The nearest examples vote, nearer ones with more
-weight; their ids are the evidence.
-
-Examples come from a bounded sample of the labels, which also bounds the index;
-document frequencies are counted over all documents.
+Terms are the words whose share of toxic examples is far from the average.
+Texts are compared by the cosine of their TF-IDF weights on these terms. The
+examples lie in an inverted index cut into blocks, with the largest weight of
+each term in each block: the sum of those bounds every cosine in the block, so
+blocks that can't hold a nearer example are skipped and the result stays
+exact. The nearest examples vote, nearer ones with more weight; their ids are
+the evidence. Texts without a term are compared with such examples by all of
+their words, and take the label of one that has the same.
+
+Examples come from a bounded sample of the labels; document frequencies are
+counted over all documents.
 """
 
 from __future__ import annotations
@@ -23,25 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.config import checkpoint_dir, new_run_dir
-from forecourt.llm.arrays import Shared
+from forecourt.config import checkpoint_dir
 from forecourt.llm.text import ALPHANUMERIC, pieces, words
 from forecourt.sources.tables import read_table
 
 _BLOCK = 64
-#: The least part of its TF-IDF weight that a word keeps, and the surprise from which it keeps all.
-_LEAST, _TELLING = 0.01, 20.0
-
-
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers from each start up to its end, and how many each has."""
-    sizes = ends - starts
-    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
 
 
 @dataclass
-class Terms(Shared):
-    """The words texts are compared by, as sorted hashes with their weights."""
+class Terms:
+    """The words texts are compared by, as sorted hashes with their inverse document frequency."""
 
     hashes: np.ndarray
     idf: np.ndarray
@@ -66,7 +57,7 @@ class Terms(Shared):
             yield int(text[a]), term[a:b].astype(np.int32).tobytes(), np.round(unit, 6).astype(np.float32).tobytes()
 
 
-class Examples(Shared):
+class Examples:
     """Labelled vectors in a block-max inverted index. Equal vectors are one example with a count."""
 
     def __init__(self, vectors: list[tuple[bytes, bytes]], total: np.ndarray, toxic: np.ndarray, ids: np.ndarray, terms: int):
@@ -77,42 +68,31 @@ class Examples(Shared):
         example = np.repeat(np.arange(len(order)), [len(vectors[i][0]) // 4 for i in order])
         term = np.frombuffer(b"".join(vectors[i][0] for i in order), np.int32)
         weight = np.frombuffer(b"".join(vectors[i][1] for i in order), np.float32).astype(np.float64)
+        blocks = -(-len(order) // _BLOCK)
+        self.bounds = np.zeros((terms, blocks))
+        np.maximum.at(self.bounds, (term, example // _BLOCK), weight)
         by_term = np.lexsort((example, term))
-        self.example, self.weight, term = example[by_term].astype(np.int32), weight[by_term].astype(np.float32), term[by_term]
-        #: Cells, one for each term and block that has it: where its postings begin, its block and its largest weight.
-        block = self.example // _BLOCK
-        first = np.flatnonzero(np.r_[True, (term[1:] != term[:-1]) | (block[1:] != block[:-1])])
-        self.starts = np.r_[first, len(term)]
-        self.block, self.bound = block[first], np.maximum.reduceat(self.weight, first)
-        self.blocks = -(-len(order) // _BLOCK)
-        #: Where the cells of each term begin.
-        self.cells = np.searchsorted(term[first], np.arange(terms + 1))
-
-    def _cosines(self, cells: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Exact cosines of the examples in ``cells``."""
-        at, sizes = _ranges(self.starts[cells], self.starts[cells + 1])
-        cosine = np.bincount(self.example[at], self.weight[at] * np.repeat(weights, sizes), len(self.total))
-        examples = np.flatnonzero(cosine)
-        return examples, cosine[examples]
+        self.example, self.weight = example[by_term], weight[by_term]
+        #: Where the postings of each term begin in each block.
+        self.starts = np.searchsorted(term[by_term] * blocks + self.example // _BLOCK, np.arange(terms * blocks + 1)).astype(np.int64)
+
+    def _cosines(self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exact cosines of the examples in ``blocks`` that share a term."""
+        cells = (terms[:, None].astype(np.int64) * self.bounds.shape[1] + blocks).ravel()
+        sizes = self.starts[cells + 1] - self.starts[cells]
+        at = np.repeat(self.starts[cells] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        examples, inverse = np.unique(self.example[at], return_inverse=True)
+        return examples, np.bincount(inverse, self.weight[at] * np.repeat(np.repeat(weights, len(blocks)), sizes), len(examples))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples, ``k`` by count at least, with all that tie with the last."""
-        cells, sizes = _ranges(self.cells[terms], self.cells[terms + 1])
-        weights = np.repeat(weights, sizes)
-        bound = np.bincount(self.block[cells], weights * self.bound[cells], self.blocks)
+        bound = weights @ self.bounds[terms]
         order = np.argsort(-bound, kind="stable")
         order = order[bound[order] > 0]
-        place = np.full(self.blocks, len(order))
-        place[order] = np.arange(len(order))
-        place = place[self.block[cells]]
         found, near, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
         while done < len(order):
-            now = (place >= done) & (place < done + step)
-            more, cosine = self._cosines(cells[now], weights[now])
-            done, step = done + step, step * 4
-            if len(near) >= k and len(more):  # the rest can't be among the nearest
-                last = np.round(cosine, 5) >= near[min(k, len(near)) - 1]
-                more, cosine = more[last], cosine[last]
+            more, cosine = self._cosines(order[done : done + step], terms, weights)
+            done, step = done + step, step * 2
             found, near = np.r_[found, more], np.r_[near, np.round(cosine, 5)]
             by = np.lexsort((self.ids[found], -near))
             found, near = found[by], near[by]
@@ -125,10 +105,20 @@ class Examples(Shared):
         return found, near
 
 
+def _all_words(texts: pa.Array) -> list[bytes]:
+    """A digest of each text's words, however they are ordered; b"" without any."""
+    found = words(texts, ALPHANUMERIC)
+    total = np.r_[np.uint64(0), np.cumsum(found.hashes, dtype=np.uint64)]
+    sums = total[found.bounds[1:]] - total[found.bounds[:-1]]
+    return [s.tobytes() + n.tobytes() if n else b"" for s, n in zip(sums, found.counts)]
+
+
 @dataclass
 class Scorer:
     terms: Terms
     examples: Examples | None
+    #: Examples without a term, by their words: score and id.
+    same: dict[bytes, tuple[float, int]]
     #: Toxic share of the examples that have no term.
     without: float
     neighbours: int
@@ -141,15 +131,20 @@ class Scorer:
             key = (vector[0], vector[1])
             if key not in known:
                 found, near = self.examples.nearest(np.frombuffer(vector[0], np.int32), np.frombuffer(vector[1], np.float32).astype(np.float64), self.neighbours)
-                votes = self.examples.total[found] / (1.01 - np.minimum(near, 1))
+                votes = self.examples.total[found] / (1.05 - near)
                 toxic = (self.examples.toxic[found] / self.examples.total[found] * votes).sum()
                 known[key] = float((toxic + self.without) / (votes.sum() + 1)), self.examples.ids[found[:5]].tolist()
             scores[i], evidence[i] = known[key]
+        rest = [i for i, e in enumerate(evidence) if not e] if self.same else []
+        for i, digest in zip(rest, _all_words(texts.take(pa.array(rest, pa.int64()))) if rest else ()):
+            if digest in self.same:
+                scores[i], own = self.same[digest]
+                evidence[i] = [own]
         return scores, evidence
 
 
-def _terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in the examples, and how much of its weight each keeps."""
+def _terms(examples: DataFrame, most: int) -> np.ndarray:
+    """Hashes of the words that tell toxic examples from others, ``most`` at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 16 << 20):
@@ -164,36 +159,38 @@ def _terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     total, toxic = examples.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic or toxic == total:
-        return np.zeros(0, np.uint64), np.zeros(0)
-    found = examples.select("text", "toxic").mapInArrow(run, "hash long, n long, toxic long").groupBy("hash").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")).toArrow()
-    hashes, n, with_it = (found.column(c).to_numpy() for c in ("hash", "n", "toxic"))
-    order = np.argsort(hashes.view(np.uint64))
-    usual, share = toxic / total, with_it / n
+        return np.zeros(0, np.uint64)
+    usual = toxic / total
+    share = F.col("toxic") / F.col("n")
     # How unlikely so uneven a share is by chance, as the exponent of its bound.
-    apart = lambda p, q: p * np.log(np.where(p > 0, p, 1) / q)
-    surprise = n * (apart(share, usual) + apart(1 - share, 1 - usual))
-    return hashes.view(np.uint64)[order], (_LEAST + np.clip(surprise / _TELLING, 0, 1))[order]
+    apart = lambda p, q: F.when(p > 0, p * F.log(p / q)).otherwise(0.0)
+    surprise = F.col("n") * (apart(share, F.lit(usual)) + apart(1 - share, F.lit(1 - usual)))
+    found = (
+        examples.select("text", "toxic").mapInArrow(run, "hash long, n long, toxic long")
+        .groupBy("hash").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+        .where((F.col("n") >= 3) & (surprise >= 8)).orderBy(F.desc(surprise), "hash").limit(most)
+    )
+    return np.sort(np.array([r["hash"] for r in found.select("hash").collect()], dtype=np.int64).view(np.uint64))
 
 
-def _idf(documents: DataFrame, hashes: np.ndarray, folder: str) -> np.ndarray:
+def _idf(documents: DataFrame, hashes: np.ndarray) -> np.ndarray:
     """Inverse document frequency of each term over all documents."""
-    terms, n = Terms(hashes, np.zeros(0)).share(folder), len(hashes)
+    terms = Terms(hashes, np.ones(len(hashes)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        df = np.zeros(n + 1, np.int64)
+        df, rows = np.zeros(len(hashes) + 1, np.int64), 0
         for batch in pieces(batches, "text"):
-            df[:-1] += np.bincount(terms.counts(batch.column("text"))[1], minlength=n)
+            df[:-1] += np.bincount(terms.counts(batch.column("text"))[1], minlength=len(hashes))
             df[-1] += batch.num_rows
-        found = np.flatnonzero(df)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(df[found])], ["term", "df"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(df))), pa.array(df)], ["term", "df"])
 
-    found = documents.select(F.col("text").cast("string")).mapInArrow(run, "term long, df long").groupBy("term").agg(F.sum("df").alias("df")).toArrow()
-    df = np.zeros(n + 1)
-    df[found.column("term").to_numpy()] = found.column("df").to_numpy()
+    df = np.zeros(len(hashes) + 1)
+    for r in documents.select(F.col("text").cast("string")).mapInArrow(run, "term long, df long").groupBy("term").sum("df").collect():
+        df[r[0]] = r[1]
     return np.log((1 + df[-1]) / (1 + df[:-1])) + 1
 
 
-def fit(documents: DataFrame, labels: DataFrame, learn: Column, sample: int = 20_000, neighbours: int = 15) -> Scorer:
+def fit(documents: DataFrame, labels: DataFrame, learn: Column, sample: int = 20_000, terms: int = 1000, neighbours: int = 15) -> Scorer:
     """Learn from the documents of the labels where ``learn`` holds, about ``sample`` of them.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); a document labelled
@@ -211,14 +208,14 @@ def fit(documents: DataFrame, labels: DataFrame, learn: Column, sample: int = 20
         .join(F.broadcast(chosen), "doc_id")  # bounded by ``sample``
         .checkpoint()
     )
-    hashes, kept = _terms(examples)
-    folder = new_run_dir(documents.sparkSession, "toxicity")
-    vocabulary = Terms(hashes, _idf(documents, hashes, folder) * kept if len(hashes) else kept).share(folder)
+    hashes = _terms(examples, terms)
+    vocabulary = Terms(hashes, _idf(documents, hashes) if len(hashes) else np.zeros(0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             vectors = {i: v for i, *v in vocabulary.vectors(batch.column("text"))}
-            columns = [[vectors.get(i, (b"", b""))[c] for i in range(batch.num_rows)] for c in (0, 1)]
+            digests = _all_words(batch.column("text"))
+            columns = [[vectors.get(i, (b"", digests[i]))[c] for i in range(batch.num_rows)] for c in (0, 1)]
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.binary()) for c in columns), batch.column("toxic"), batch.column("doc_id")], ["terms", "weights", "toxic", "doc_id"])
 
     equal = (
@@ -230,15 +227,16 @@ def fit(documents: DataFrame, labels: DataFrame, learn: Column, sample: int = 20
     none = equal[equal["terms"].map(len) == 0]
     some = equal[equal["terms"].map(len) > 0]
     without = float((none["toxic"].sum() + 0.5) / (none["n"].sum() + 2)) if len(equal) else 0.0
-    index = Examples(list(zip(some["terms"], some["weights"])), *(some[c].to_numpy() for c in ("n", "toxic", "doc_id")), len(hashes)).share(folder) if len(some) else None
-    return Scorer(vocabulary, index, without, neighbours)
+    index = Examples(list(zip(some["terms"], some["weights"])), *(some[c].to_numpy() for c in ("n", "toxic", "doc_id")), len(hashes)) if len(some) else None
+    same = {r.weights: (float((r.toxic * 20 + without) / (r.n * 20 + 1)), int(r.doc_id)) for r in none.itertuples() if r.weights}
+    return Scorer(vocabulary, index, same, without, neighbours)
 
 
 def score(documents: DataFrame, scorer: Scorer) -> DataFrame:
     """``documents`` with ``score``, ``predicted`` (1 from a score of 0.5) and ``evidence`` (nearest examples' ids).
 
-    Columns of these names are replaced. Texts without any term, empty and
-    null ones among them, get the toxic share of such examples.
+    Columns of these names are replaced. Texts without any term whose words no
+    example has, empty and null ones among them, get the toxic share of such examples.
     """
     documents = documents.drop("score", "predicted", "evidence")
 
