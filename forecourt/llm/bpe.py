@@ -1,17 +1,20 @@
 """Encode whole texts with a byte-level BPE vocabulary, and decode them again.
 
-Each task splits its texts into words and keeps a table of the distinct
-words it has met with their token ids, so a word is encoded once and its ids
-are joined back at every position it stands. Decoding joins each id with its
-piece of text. The table lives in the task: joining every word occurrence
-with one table for the whole corpus would shuffle several times the text.
+Tasks split the texts into words, block by block, and write down each block's
+distinct words and which of them stands at which position. The distinct words
+of all blocks form one table, in which each word is encoded once. A join by
+word brings the ids back to the blocks, where they are put in the words'
+positions. So a frequent word is one row per block, not one per occurrence.
+Decoding joins each id with its piece of text; the vocabulary is small enough
+to lie in every task.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from forecourt.config import new_run_dir
 from forecourt.llm.text import pieces
 from forecourt.sources.tables import read_table
 
 #: The word pattern of byte-level BPE.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-#: Distinct words a task remembers before it starts a new table.
-_TABLE = 250_000
+#: Bytes of text in a block, unless a single text is longer.
+_BLOCK = 4 << 20
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -42,53 +46,101 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class _Encoder:
-    def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        added = {t["content"]: t["id"] for t in json.loads(vocabulary).get("added_tokens", [])}
-        self.added = {word: np.array([i], "<u4").tobytes() for word, i in added.items()}
-        longest = sorted(map(regex.escape, added), key=len, reverse=True)
-        self.apart = regex.compile(f"({'|'.join(longest)})") if added else None
-        self.words = regex.compile(_WORDS)
-        self.table: dict[str, bytes] = {}
-
-    def _split(self, text: str) -> list[str]:
-        if self.apart is None or not any(a in text for a in self.added):
-            return self.words.findall(text)
-        return [w for part in self.apart.split(text) for w in ([part] if part in self.added else self.words.findall(part))]
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        split = [self._split(t) for t in texts]
-        new = list(set().union(*split).difference(self.table)) if split else []
-        if len(self.table) + len(new) > _TABLE:
-            self.table = {}
-            new = list(set().union(*split))
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.table[word] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(self.table.__getitem__, words)) for words in split]
-
-
-def encode(documents: DataFrame, vocabulary: str) -> DataFrame:
+def _splitter(vocabulary: str) -> Callable[[str], list[str]]:
+    """Cuts a text into words that are encoded on their own; added tokens are words too."""
+    added = {t["content"] for t in json.loads(vocabulary).get("added_tokens", [])}
+    longest = sorted(map(regex.escape, added), key=len, reverse=True)
+    apart = regex.compile(f"({'|'.join(longest)})")
+    words = regex.compile(_WORDS)
+
+    def split(text: str) -> list[str]:
+        if not any(a in text for a in added):
+            return words.findall(text)
+        return [w for part in apart.split(text) for w in ([part] if part in added else words.findall(part))]
+
+    return split
+
+
+def _packed(places: np.ndarray) -> bytes:
+    """Compressed numbers; equal bytes of all of them lie together, as the high ones are mostly 0."""
+    return pa.compress(np.ascontiguousarray(places.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    data = pa.decompress(packed, decompressed_size=4 * n, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
+def _blocks(documents: DataFrame, vocabulary: str, size: int) -> DataFrame:
+    """Blocks of texts as ``(doc_id, counts, words, places)``: the ids of its documents, how many words each has, the block's distinct words, and the word at each position."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = _splitter(vocabulary)
+        for batch in pieces(batches, "text", size):
+            number: defaultdict[str, int] = defaultdict()
+            number.default_factory = number.__len__  # a new word gets the next number
+            places = [np.fromiter(map(number.__getitem__, split(t or "")), np.uint32) for t in batch.column("text").to_pylist()]
+            ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id"))
+            columns = [ids, pa.array([[len(p) for p in places]], pa.list_(pa.int64())), pa.array([list(number)], pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([_packed(np.concatenate(places))])], ["doc_id", "counts", "words", "places"])
+
+    rows = documents.select("doc_id", F.col("text").cast("string"))
+    return rows.mapInArrow(run, f"doc_id array<{rows.schema['doc_id'].dataType.simpleString()}>, counts array<long>, words array<string>, places binary")
+
+
+def _encoded(words: DataFrame, vocabulary: str) -> DataFrame:
+    """``(word, ids)`` of distinct words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        for batch in batches:
+            found = tokenizer.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
+            yield batch.append_column("ids", pa.array([np.array(e.ids, "<u4").tobytes() for e in found], pa.binary()))
+
+    return words.mapInArrow(run, "word string, ids binary")
+
+
+def _placed(block: pa.Table, words: pa.Table) -> pa.Table:
+    """Put the ids of a block's words in their positions."""
+    (row,) = block.select(["counts", "places"]).to_pylist()
+    words = words.sort_by("number")
+    ids = words.column("ids").to_pylist()
+    sizes = np.array([len(i) // 4 for i in ids], np.int64)
+    starts = np.cumsum(sizes) - sizes
+    flat = np.frombuffer(b"".join(ids), "<u4")
+    ends = np.cumsum(row["counts"], dtype=np.int64)
+    places = _unpacked(row["places"], int(ends[-1]))
+    out = []
+    for a, b in zip(ends - row["counts"], ends):
+        own = places[a:b]
+        n = sizes[own]
+        out.append(flat[np.repeat(starts[own] - np.cumsum(n) + n, n) + np.arange(n.sum())].tobytes())
+    doc_id = block.column("doc_id").combine_chunks().flatten()
+    return pa.table([doc_id, pa.array([len(i) // 4 for i in out], pa.int64()), pa.array(out, pa.binary())], ["doc_id", "n_tokens", "ids"])
+
+
+def encode(documents: DataFrame, vocabulary: str, block: int = _BLOCK) -> DataFrame:
     """``(doc_id, n_tokens, ids)`` of every whole text; null texts are empty.
 
     ``ids`` holds the token ids as little-endian unsigned 32-bit integers
     (``numpy.frombuffer(ids, "<u4")``). ``vocabulary`` is the JSON of a
     byte-level BPE tokenizer file; no special tokens are added, and those
-    written out in a text are encoded as such.
+    written out in a text are encoded as such. Rows with equal ids or texts
+    are encoded each. The split texts are written to the run's folder, in
+    blocks of ``block`` bytes of text or a single longer text.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _Encoder(vocabulary)
-        for batch in pieces(batches, "text", 1 << 20):
-            ids = encoder.ids([t or "" for t in batch.column("text").to_pylist()])
-            counts = pa.array([len(i) // 4 for i in ids], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), counts, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
-
-    rows = documents.select("doc_id", F.col("text").cast("string"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary")
+    spark = documents.sparkSession
+    folder = new_run_dir(spark, "words")
+    _blocks(documents, vocabulary, block).withColumn("block", F.monotonically_increasing_id()).write.parquet(folder)
+    blocks = spark.read.parquet(folder)
+    words = blocks.select(F.col("block").alias("home"), F.posexplode("words").alias("number", "word"))
+    table = _encoded(words.select("word").distinct(), vocabulary)
+    found = words.join(table, "word").select("home", "number", "ids")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return blocks.drop("words").groupBy("block").cogroup(found.groupBy("home")).applyInArrow(_placed, f"doc_id {kind}, n_tokens long, ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:

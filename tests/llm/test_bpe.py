@@ -22,12 +22,18 @@ def test_ids_and_text_match_the_library(table, invented):
         assert r.text == library.decode(expected, skip_special_tokens=False) == (texts[r.doc_id] or "")
 
 
-def test_a_full_word_table_starts_anew(monkeypatch):
-    encoder = bpe._Encoder(bpe.read_vocabulary())
-    texts = [["one two", "three"], ["four one five"], ["two"]]
-    expected = [encoder.ids(t) for t in texts]
-    monkeypatch.setattr(bpe, "_TABLE", 2)
-    assert [encoder.ids(t) for t in texts] == expected
+def test_blocks_of_any_size_give_the_same_ids(table, invented):
+    docs = table([(i // 2, t) for i, t in enumerate(invented(20))] + [(None, "no id"), (3, "twice"), (3, "twice")], "doc_id int, text string")
+    vocabulary = bpe.read_vocabulary()
+    small, large = (sorted(map(tuple, bpe.encode(docs, vocabulary, size).collect()), key=str) for size in (1, 1 << 30))
+    assert small == large and len(small) == docs.count()
+
+
+def test_each_distinct_word_is_encoded_once(table):
+    docs = table([(i, "again and again" if i % 2 else "and once more") for i in range(40)], "doc_id long, text string")
+    words = bpe._blocks(docs, bpe.read_vocabulary(), 20).selectExpr("explode(words) AS word")
+    assert words.count() > 40
+    assert sorted(r.word for r in bpe._encoded(words.distinct(), bpe.read_vocabulary()).collect()) == [" again", " and", " more", " once", "again", "and"]
 
 
 def test_empty_table(table):
