@@ -1,10 +1,10 @@
 """Encode whole texts with a byte-level BPE vocabulary, and decode them again.
 
 Tasks split the texts into words, block by block, and write down each block's
-distinct words and which of them stands at which position. The distinct words
-of all blocks form one table, in which each word is encoded once. A join by
-word brings the ids back to the blocks, where they are put in the words'
-positions. So a frequent word is one row per block, not one per occurrence.
+distinct words and which of them stands at which position. The words of all
+blocks form one table, clustered by word, in which each word is encoded once.
+Joined by block, the ids are put in the words' positions. So a frequent word
+is one row per block, not one per occurrence.
 Decoding joins each id with its piece of text; the vocabulary is small enough
 to lie in every task.
 """
@@ -30,8 +30,8 @@ from forecourt.sources.tables import read_table
 
 #: The word pattern of byte-level BPE.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-#: Bytes of text in a block, unless a single text is longer.
-_BLOCK = 4 << 20
+#: Bytes of text that fill a block. Larger blocks repeat fewer words of each other.
+_BLOCK = 16 << 20
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -71,16 +71,30 @@ def _unpacked(packed: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Tables of ``size`` bytes of text or more, and the rest."""
+    held: list[pa.RecordBatch] = []
+    n = 0
+    for piece in pieces(batches, "text", size):
+        held.append(piece)
+        n += piece.column("text").nbytes
+        if n >= size:
+            yield pa.Table.from_batches(held)
+            held, n = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _blocks(documents: DataFrame, vocabulary: str, size: int) -> DataFrame:
     """Blocks of texts as ``(doc_id, counts, words, places)``: the ids of its documents, how many words each has, the block's distinct words, and the word at each position."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = _splitter(vocabulary)
-        for batch in pieces(batches, "text", size):
+        for block in _gathered(batches, size):
             number: defaultdict[str, int] = defaultdict()
             number.default_factory = number.__len__  # a new word gets the next number
-            places = [np.fromiter(map(number.__getitem__, split(t or "")), np.uint32) for t in batch.column("text").to_pylist()]
-            ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id"))
+            places = [np.fromiter(map(number.__getitem__, split(t.as_py() or "")), np.uint32) for t in block.column("text")]
+            ids = pa.ListArray.from_arrays(pa.array([0, len(block)], pa.int32()), block.column("doc_id").combine_chunks())
             columns = [ids, pa.array([[len(p) for p in places]], pa.list_(pa.int64())), pa.array([list(number)], pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays([*columns, pa.array([_packed(np.concatenate(places))])], ["doc_id", "counts", "words", "places"])
 
@@ -89,7 +103,11 @@ def _blocks(documents: DataFrame, vocabulary: str, size: int) -> DataFrame:
 
 
 def _encoded(words: DataFrame, vocabulary: str) -> DataFrame:
-    """``(word, ids)`` of distinct words."""
+    """``(home, number, word)`` with ``ids`` for ``word``.
+
+    Equal words lie together. They are encoded once, or again where a new
+    Arrow batch begins among them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -97,10 +115,12 @@ def _encoded(words: DataFrame, vocabulary: str) -> DataFrame:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            found = tokenizer.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
-            yield batch.append_column("ids", pa.array([np.array(e.ids, "<u4").tobytes() for e in found], pa.binary()))
+            words = batch.column("word").dictionary_encode()
+            found = tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)
+            ids = pa.array([np.array(e.ids, "<u4").tobytes() for e in found], pa.binary())
+            yield batch.select(["home", "number"]).append_column("ids", ids.take(words.indices))
 
-    return words.mapInArrow(run, "word string, ids binary")
+    return words.repartition("word").sortWithinPartitions("word").mapInArrow(run, "home long, number int, ids binary")
 
 
 def _placed(block: pa.Table, words: pa.Table) -> pa.Table:
@@ -130,15 +150,14 @@ def encode(documents: DataFrame, vocabulary: str, block: int = _BLOCK) -> DataFr
     byte-level BPE tokenizer file; no special tokens are added, and those
     written out in a text are encoded as such. Rows with equal ids or texts
     are encoded each. The split texts are written to the run's folder, in
-    blocks of ``block`` bytes of text or a single longer text.
+    blocks of about ``block`` bytes of text or a single longer text.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "words")
     _blocks(documents, vocabulary, block).withColumn("block", F.monotonically_increasing_id()).write.parquet(folder)
     blocks = spark.read.parquet(folder)
     words = blocks.select(F.col("block").alias("home"), F.posexplode("words").alias("number", "word"))
-    table = _encoded(words.select("word").distinct(), vocabulary)
-    found = words.join(table, "word").select("home", "number", "ids")
+    found = _encoded(words, vocabulary)
     kind = documents.schema["doc_id"].dataType.simpleString()
     return blocks.drop("words").groupBy("block").cogroup(found.groupBy("home")).applyInArrow(_placed, f"doc_id {kind}, n_tokens long, ids binary")
 

@@ -29,11 +29,13 @@ def test_blocks_of_any_size_give_the_same_ids(table, invented):
     assert small == large and len(small) == docs.count()
 
 
-def test_each_distinct_word_is_encoded_once(table):
-    docs = table([(i, "again and again" if i % 2 else "and once more") for i in range(40)], "doc_id long, text string")
-    words = bpe._blocks(docs, bpe.read_vocabulary(), 20).selectExpr("explode(words) AS word")
-    assert words.count() > 40
-    assert sorted(r.word for r in bpe._encoded(words.distinct(), bpe.read_vocabulary()).collect()) == [" again", " and", " more", " once", "again", "and"]
+def test_words_of_all_blocks_are_encoded_together(table):
+    """Every word keeps its place in its block, however often others hold it."""
+    vocabulary = bpe.read_vocabulary()
+    words = table([(i % 7, i, w) for i, w in enumerate([" again", " and", "naïve", " "] * 30)], "home long, number int, word string")
+    library = Tokenizer.from_str(vocabulary)
+    expected = {(r.home, r.number): library.encode(r.word, add_special_tokens=False).ids for r in words.collect()}
+    assert {(r.home, r.number): np.frombuffer(r.ids, "<u4").tolist() for r in bpe._encoded(words, vocabulary).collect()} == expected
 
 
 def test_empty_table(table):
