@@ -5,6 +5,7 @@ import datetime as dt
 from forecourt.operators.storage import Warehouse
 from forecourt.plans.landing import file_fingerprints
 from forecourt.schema import SALES_SCHEMA
+from forecourt.streaming import queries
 
 SALE = ("BR000001", "DLR0000001", "Zor-M1", 100, 1, "DT00001", 1, 1, 2017, "A", "B", "Zorvik")
 
@@ -22,6 +23,12 @@ def test_a_batch_is_replaced_in_its_own_folder_even_by_no_rows(spark, tmp_path):
     assert {r["batch_id"] for r in wh.read_layer("bronze").collect()} == {None, "a/b: 100%"}
 
 
+def test_backlog_takes_few_micro_batches(spark, tmp_path):
+    share = queries._in_order(spark, spark.range(60), str(tmp_path / "landing"), ["id"], 1)
+    files = len(list((tmp_path / "landing").glob("part-*")))
+    assert files > 2 * queries.BACKLOG_BATCHES >= 2 * files / share
+
+
 def test_content_counts_whatever_the_line_numbers(spark):
     day = dt.datetime(2024, 1, 1)
     files = {"a": (1, 2, 3), "b": (2, 5, 9), "c": (1, 2, 3)}
