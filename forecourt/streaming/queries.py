@@ -106,6 +106,6 @@ def staging_stream_gold_upsert(spark: SparkSession, tables_dir: str) -> DataFram
     checkpoint_dir(spark)
     wh = open_warehouse(spark, tables_dir, "stream-gold", dims=DIMENSIONS, fact=True)
     landing = f"{wh.root}/landing"
-    land_staging(spark, tables_dir, landing)
-    _twice(lambda: jobs.upsert_gold_stream(jobs.staging_stream(spark, landing), wh, f"{wh.root}/stream-checkpoint"))
+    files = land_staging(spark, tables_dir, landing)
+    _twice(lambda: jobs.upsert_gold_stream(jobs.staging_stream(spark, landing, files), wh, f"{wh.root}/stream-checkpoint"))
     return published_fact_with_ids(wh)
