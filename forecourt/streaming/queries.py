@@ -95,9 +95,9 @@ def streaming_record_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def streaming_units_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "stream-units")
-    land_staging(spark, tables_dir, f"{root}/landing")
+    files = land_staging(spark, tables_dir, f"{root}/landing")
     _twice(
-        lambda: jobs.units_report(jobs.staging_stream(spark, f"{root}/landing"), f"{root}/out", f"{root}/checkpoint")
+        lambda: jobs.units_report(jobs.staging_stream(spark, f"{root}/landing", files), f"{root}/out", f"{root}/checkpoint")
     )
     return jobs.current_units_report(spark, f"{root}/out")
 
