@@ -98,9 +98,14 @@ def orphan_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grain_repeats(facts: DataFrame, keys: list[str], row_columns: list[str]) -> DataFrame:
-    """Groups of rows sharing all ``keys`` (NULL equal to NULL) held by two or more rows."""
+    """Groups of rows sharing all ``keys`` (NULL equal to NULL) held by two or more rows.
+
+    Hardly any rows share their keys, so combining them before the shuffle
+    would only fill the reading tasks' memory: they are dealt out by key as they are.
+    """
     return (
-        facts.groupBy(*keys)
+        facts.repartition(*keys)
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct(F.struct(*row_columns)).alias("n_distinct_rows"),

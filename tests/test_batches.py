@@ -3,6 +3,7 @@
 import datetime as dt
 
 from forecourt.operators.storage import Warehouse
+from forecourt.plans.gold import grain_repeats
 from forecourt.plans.landing import file_fingerprints
 from forecourt.schema import SALES_SCHEMA
 from forecourt.streaming import queries
@@ -29,6 +30,13 @@ def test_backlog_takes_few_micro_batches(spark, tmp_path):
     assert files > 2 * queries.BACKLOG_BATCHES >= 2 * files / share
 
 
+def test_sales_are_dealt_by_grain_before_they_are_counted(spark):
+    rows = spark.createDataFrame([SALE, SALE], SALES_SCHEMA)
+    found = grain_repeats(rows, ["Branch_ID", "Date_ID"], SALES_SCHEMA.names)
+    assert plan(found).count("Exchange") == 1
+    assert [(r["n_rows"], r["n_distinct_rows"], r["revenue"]) for r in found.collect()] == [(2, 1, 200)]
+
+
 def test_content_counts_whatever_the_line_numbers(spark):
     day = dt.datetime(2024, 1, 1)
     files = {"a": (1, 2, 3), "b": (2, 5, 9), "c": (1, 2, 3)}
