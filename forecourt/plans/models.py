@@ -62,7 +62,8 @@ def revenue_outlier_flags(spark: SparkSession, tables_dir: str, low: float = 0.5
         & (F.col("Units_Sold") >= 1)
     )
     expected = F.col("unit_price") * F.col("Units_Sold").cast("double")
-    scored = used.join(prices, "Model_ID").select(*SALES_COLUMNS, expected.alias("expected"))
+    # Sales only pass by a table of their models' prices; a sort would hold all sales of a frequent model in one task.
+    scored = used.join(prices.hint("shuffle_hash"), "Model_ID").select(*SALES_COLUMNS, expected.alias("expected"))
     scored = scored.withColumn("ratio", F.try_divide(F.col("Revenue").cast("double"), F.col("expected")))
     return scored.where((F.col("ratio") > high) | (F.col("ratio") < low))
 

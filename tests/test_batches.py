@@ -5,6 +5,7 @@ import datetime as dt
 from forecourt.operators.storage import Warehouse
 from forecourt.plans.gold import grain_repeats
 from forecourt.plans.landing import file_fingerprints
+from forecourt.plans.models import revenue_outlier_flags
 from forecourt.schema import SALES_SCHEMA
 from forecourt.streaming import queries
 
@@ -37,6 +38,15 @@ def test_sales_are_dealt_by_grain_before_they_are_counted(spark):
     assert [(r["n_rows"], r["n_distinct_rows"], r["revenue"]) for r in found.collect()] == [(2, 1, 200)]
 
 
+def test_sales_are_not_sorted_to_find_their_price(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in plan(revenue_outlier_flags(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_content_counts_whatever_the_line_numbers(spark):
     day = dt.datetime(2024, 1, 1)
     files = {"a": (1, 2, 3), "b": (2, 5, 9), "c": (1, 2, 3)}
