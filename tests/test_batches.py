@@ -6,6 +6,7 @@ from forecourt.operators.storage import Warehouse
 from forecourt.plans.gold import grain_repeats
 from forecourt.plans.landing import file_fingerprints
 from forecourt.plans.models import revenue_outlier_flags
+from forecourt.plans.reports import silver
 from forecourt.schema import SALES_SCHEMA
 from forecourt.streaming import queries
 
@@ -25,6 +26,14 @@ def test_a_batch_is_replaced_in_its_own_folder_even_by_no_rows(spark, tmp_path):
     assert {r["batch_id"] for r in wh.read_layer("bronze").collect()} == {None, "a/b: 100%"}
 
 
+def test_a_full_refresh_leaves_no_earlier_silver_batch(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), "refreshed")
+    rows = silver(spark.createDataFrame([SALE], SALES_SCHEMA))
+    wh.write_batch("silver", rows, "DT00001")
+    wh.overwrite_silver(rows.union(rows))
+    assert [r["batch_id"] for r in wh.read_layer("silver").collect()] == [None, None]
+
+
 def test_backlog_takes_few_micro_batches(spark, tmp_path):
     share = queries._in_order(spark, spark.range(60), str(tmp_path / "landing"), ["id"], 1)
     files = len(list((tmp_path / "landing").glob("part-*")))
