@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from forecourt.config import new_run_dir
 from forecourt.functions.columns import is_valid_date_id, latest_value
-from forecourt.operators.dimensions import incoming_members, key_map, new_members
+from forecourt.operators.dimensions import incoming_members, key_map, names_by_date, new_members
 from forecourt.operators.facts import lookup_keys
 from forecourt.operators.keys import assign_dense_keys, next_key
 from forecourt.operators.storage import Warehouse
@@ -120,7 +120,7 @@ def fact_grain_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _names_in_window(rows: DataFrame, id_col: str, name_col: str, dimension: str) -> DataFrame:
-    pairs = rows.where(F.col(id_col).isNotNull()).groupBy(id_col, name_col).agg(F.max("Date_ID").alias("Date_ID"))
+    pairs = names_by_date(rows.where(F.col(id_col).isNotNull()), id_col, name_col)
     return pairs.groupBy(id_col).agg(
         F.array_sort(F.collect_list(name_col)).alias("names"),
         latest_value(name_col).alias("chosen"),
