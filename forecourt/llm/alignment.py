@@ -5,9 +5,10 @@ ends to the tokens; the ends that both have, in order, slice the two id lists
 into groups, and within a group every pair of tokens that overlap is linked.
 
 Neither tokenizer has a token that goes on past a word into the space after it,
-so a text is cut there and each distinct piece is aligned once per task. How
-often the whole corpus links each pair of ids is counted first; these counts
-lie in sorted arrays that all workers map into memory.
+so a text is cut there and each distinct piece is aligned once per task. New
+pieces are encoded many at a time, as one text. How often the whole corpus links
+each pair of ids is counted first; these counts lie in sorted arrays that all
+workers map into memory.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ _SPACE = "▁"
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
 #: Distinct pieces, and their characters, that a task remembers before it starts anew.
 _PIECES, _CHARACTERS = 600_000, 12_000_000
+#: New pieces that are encoded as one text.
+_TOGETHER = 200
 _PAIRS = (("key", "<u8"), ("n", "<u8"), ("most", "u1"))
 _SHARDS = 64
 
@@ -109,31 +112,42 @@ class Aligner:
         return np.fromiter(map(self.known.__getitem__, chain.from_iterable(cut)), np.int64, bounds[-1]), bounds
 
     def _add(self, new: list[str]) -> None:
-        a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in new], add_special_tokens=False)]
-        b = self.b.encode(new, num_threads=1)
-        whole = [b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == f" {p}".encode() for p, x, y in zip(new, a, b)]
-        if not all(whole):  # the others come last, without tokens
-            order = sorted(range(len(new)), key=whole.__getitem__, reverse=True)
-            new, a, b = ([of[i] for i in order] for of in (new, a, b))
-        n = sum(whole)
+        # A piece with white space at its end can't have another one after it.
+        joined = [p for p in new if not p[-1].isspace()] if self.apart else []
+        alone = [[p] for p in new if p[-1].isspace() or not self.apart]
+        found = self._tokens([joined[i : i + _TOGETHER] for i in range(0, len(joined), _TOGETHER)])
+        # If bytes are lost, each piece of that text is looked at on its own.
+        found = [x for x in found if x[3]] + self._tokens(alone + [[p] for x in found if not x[3] for p in x[0]])
+        whole = [x for x in found if x[3]]
+        new = [p for x in whole for p in x[0]]
+        n = len(new)
+        new += [p for x in found if not x[3] for p in x[0]]  # these come last, without tokens
         self.known.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
         self.characters += sum(map(len, new))
         numbers = np.zeros((len(new), 5), np.int64)
         if n:
+            ends = np.cumsum(np.fromiter(map(len, map(str.encode, new[:n])), np.int64, n) + 1)
             numbers[:n, 0] = 1
-            numbers[:n, 1], numbers[:n, 2] = list(map(len, a[:n])), list(map(len, b[:n]))
-            a_ids, b_ids = (np.fromiter(chain.from_iterable(ids[:n]), np.int64) for ids in (a, b))
-            numbers[:n, 3], numbers[:n, 4] = self._align(a_ids, b_ids, np.cumsum(numbers[:n, 1]))
+            a_ids, b_ids = (np.fromiter(chain.from_iterable(x[side] for x in whole), np.int64) for side in (1, 2))
+            numbers[:n, 1:] = np.stack(self._align(a_ids, b_ids, ends), axis=1)
         self.groups += [""] * (len(new) - n)
         self.numbers = np.concatenate([self.numbers, numbers])
 
-    def _align(self, a: np.ndarray, b: np.ndarray, pieces_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Align pieces laid end to end; keep their groups and links, and return how many each has."""
+    def _tokens(self, parts: list[list[str]]) -> list[tuple[list[str], list[int], list[int], bool]]:
+        """Each part, its pieces joined by spaces, with its ids on both sides and whether both give its bytes back."""
+        texts = [" ".join(part) for part in parts]
+        a = [e.ids for e in self.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        b = self.b.encode(texts, num_threads=1)
+        whole = [b"".join(map(self.a_bytes.__getitem__, x)) == b"".join(map(self.b_bytes.__getitem__, y)) == f" {t}".encode() for t, x, y in zip(texts, a, b)]
+        return list(zip(parts, a, b, whole))
+
+    def _align(self, a: np.ndarray, b: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        """Align pieces laid end to end; keep their groups and links, and return how many tokens, groups and links each has."""
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        ends = a_ends[pieces_end - 1]
         i, j = common_cuts(a_ends, b_ends)
         # Tokens of a slice overlap in a chain: one link for each stretch between two ends of either side.
-        stretches = np.union1d(a_ends, b_ends)
+        stretches = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")  # merges the two
+        stretches = stretches[np.r_[True, stretches[1:] != stretches[:-1]]]
         links = b[np.searchsorted(b_ends, stretches)] << 32 | a[np.searchsorted(a_ends, stretches)]
         self.links = np.concatenate([self.links, links.astype(np.uint64)])
         # The slices as text: each token's place follows from its own number and the other side's tokens before it.
@@ -147,7 +161,7 @@ class Aligner:
         last[np.searchsorted(b_ends, ends)] = 2
         out[at + i[group]] = self.b_names[b + len(self.b_bytes) * last]
         self.groups += "".join(out.tolist()).split("\n")[:-1]
-        return tuple(np.diff(np.searchsorted(x, ends, side="right"), prepend=0) for x in (a_ends[i - 1], stretches))
+        return [np.diff(np.searchsorted(x, ends, side="right"), prepend=0) for x in (a_ends, b_ends, a_ends[i - 1], stretches)]
 
 
 @lru_cache(maxsize=1)

@@ -6,7 +6,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from forecourt.llm import alignment
-from forecourt.llm.alignment import Tokenizers, align_documents, count_links, read_piece_model
+from forecourt.llm.alignment import Aligner, Tokenizers, align_documents, count_links, read_piece_model
 from forecourt.llm.bpe import _byte_characters, read_vocabulary
 
 
@@ -59,3 +59,17 @@ def test_empty_table(table):
     docs = table([], "doc_id long, text string")
     tokenizers = Tokenizers(read_vocabulary(), read_piece_model())
     assert align_documents(docs, tokenizers, count_links(docs, tokenizers)).count() == 0
+
+
+def test_new_pieces_are_encoded_together():
+    aligner, encoded = Aligner(Tokenizers(read_vocabulary(), read_piece_model())), []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, aligner.a = aligner.a, Counted()
+    aligner.places([" ".join(f"word{i}" for i in range(150)) + " end\n"])
+    assert len(aligner.known) == 151
+    assert len(encoded) == 2
